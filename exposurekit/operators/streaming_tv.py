@@ -74,6 +74,19 @@ def stream_impressions(stream_event: DataFrame, start: dt.date, end: dt.date) ->
     )
 
 
+def dated_impressions(stream_event: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per impression of ``stream_impressions``: ``(cmpgn_key, ad_evnt_key, evnt_utc_dt)``.
+
+    Copies share their event key and all their values, so the event key
+    identifies an impression and carries its date column.
+    """
+    return (
+        stream_event.where(F.col("evnt_utc_dt").between(F.lit(start), F.lit(end)) & is_impression())
+        .select("cmpgn_key", "ad_evnt_key", "evnt_utc_dt")
+        .distinct()
+    )
+
+
 def subscriber_home_geo(subscriber: DataFrame, market: DataFrame, ad_zone: DataFrame) -> DataFrame:
     """Current home market and usable zone offset of each subscriber.
 

@@ -172,7 +172,7 @@ def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pacing(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     t = _tables(spark, source_dir)
-    return audits.campaign_pacing(t.ad_campaign, streaming_tv.stream_impressions(t.stream_event, period.start, period.end))
+    return audits.campaign_pacing(t.ad_campaign, streaming_tv.dated_impressions(t.stream_event, period.start, period.end))
 
 
 def linear_drops(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
