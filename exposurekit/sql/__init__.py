@@ -18,7 +18,8 @@ def load_sql(name: str) -> str:
     """The named reference query, with its includes expanded into a WITH clause."""
     text = (_DIR / f"{name}.sql").read_text()
     includes = _INCLUDE.findall(text)
-    body = _INCLUDE.sub("", text).strip()
+    lines = _INCLUDE.sub("", text).strip().splitlines()
+    body = "\n".join(line for line in lines if not line.lstrip().startswith("--")).strip()
     if not includes:
         return body
     ctes = ",\n".join(f"{alias} AS (\n{load_sql(inc)}\n)" for inc, alias in includes)
