@@ -82,27 +82,35 @@ def read_impressions(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: str) -> None:
-    """Store the batch's new impressions, then recount every UTC hour on the dates it touched."""
+    """Store the batch's new impressions, then recount every UTC hour on the dates it touched.
+
+    The touched dates come from every impression in the batch, stored before
+    or not, so a batch replayed after a stop between the two writes still
+    recounts its dates.  They are read before anything is written: a batch
+    spans few dates, and the list drives partition pruning of the recount.
+    """
     spark = batch.sparkSession
-    new = _new_impressions(batch, impressions_path, "ts_date").select(*EVENT_COLUMNS, "ts_date").persist()
-    try:
-        new.write.mode("append").partitionBy("ts_date").parquet(impressions_path)
-        touched = new.select("ts_date").distinct()
-        if not touched.limit(1).count():
-            return
-        stored = spark.read.parquet(impressions_path).join(F.broadcast(touched), "ts_date", "left_semi")
-        counts = stored.groupBy("ts_date", "cmpgn_key", F.date_trunc("hour", "evnt_utc_ts").cast("timestamp_ntz").alias("hour_start")).agg(
-            F.count_distinct("ad_evnt_key").alias("impressions"),
-            F.count_distinct("sbsc_guid_key").alias("households"),
-        )
-        (
-            counts.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("ts_date")
-            .parquet(counts_path)
-        )
-    finally:
-        new.unpersist()
+    touched = [
+        r[0]
+        for r in batch.where(is_impression()).select(utc_date("evnt_utc_ts").alias("ts_date")).distinct().collect()
+    ]
+    if not touched:
+        return
+    new = _new_impressions(batch, impressions_path, "ts_date").select(*EVENT_COLUMNS, "ts_date")
+    new.write.mode("append").partitionBy("ts_date").parquet(impressions_path)
+    stored = spark.read.parquet(impressions_path).where(F.col("ts_date").isin(touched))
+    counts = stored.groupBy(
+        "ts_date", "cmpgn_key", F.date_trunc("hour", "evnt_utc_ts").cast("timestamp_ntz").alias("hour_start")
+    ).agg(
+        F.count_distinct("ad_evnt_key").alias("impressions"),
+        F.count_distinct("sbsc_guid_key").alias("households"),
+    )
+    (
+        counts.write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("ts_date")
+        .parquet(counts_path)
+    )
 
 
 def start_hourly_counts(
