@@ -1,4 +1,9 @@
-"""Ad-server campaign matching: advertisers to customer numbers, campaigns to orders."""
+"""Ad-server campaign matching: advertisers to customer numbers, campaigns to orders.
+
+Every input here is dimension-sized (advertisers, campaigns, customers,
+orders), so joins carry no broadcast hint: adaptive execution picks broadcast
+or shuffle from the sizes it measures at run time.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions import contains_like, customer_number_candidate, trim_spaces
-from exposurekit.operators.joins import bounded_broadcast
 from exposurekit.sources import views
 
 # Anchor the name route uses by default: the literal text '&&'.
@@ -57,7 +61,7 @@ def resolve_advertisers(parsed: DataFrame, ad_customer: DataFrame) -> DataFrame:
     Every advertiser is kept; the number set is de-duplicated first, so
     repeated customer numbers never multiply rows.
     """
-    known = bounded_broadcast(known_customer_numbers(ad_customer))
+    known = known_customer_numbers(ad_customer)
     by_eid = known.select(F.col("known_nbr").alias("eid_hit"))
     by_anm = known.select(F.col("known_nbr").alias("anm_hit"))
     return (
@@ -108,10 +112,8 @@ def _candidate_rows(campaigns: DataFrame) -> DataFrame:
 
 
 def _orders_with_customers(sales_order: DataFrame, ad_customer: DataFrame) -> DataFrame:
-    customers = bounded_broadcast(
-        views.customer_dim(ad_customer).select(
-            "cust_key", "cust_id", F.col("eclipse_regn_nm").alias("c_regn"), F.col("cust_nbr").alias("c_nbr")
-        )
+    customers = views.customer_dim(ad_customer).select(
+        "cust_key", "cust_id", F.col("eclipse_regn_nm").alias("c_regn"), F.col("cust_nbr").alias("c_nbr")
     )
     return sales_order.join(
         customers,
@@ -135,11 +137,9 @@ def match_campaigns(sales_order: DataFrame, ad_customer: DataFrame, campaigns: D
     by LIKE rules, and its flight does not end before it starts.
     """
     oc = _orders_with_customers(sales_order, ad_customer)
-    cand = bounded_broadcast(
-        _candidate_rows(campaigns).select(
-            "candidate_nbr", "cmpgn_nbr", "cmpgn_nm", "cmpgn_start_dt", "cmpgn_end_dt", "cmpgn_key", "advtsr_id",
-            "advtsr_nm",
-        )
+    cand = _candidate_rows(campaigns).select(
+        "candidate_nbr", "cmpgn_nbr", "cmpgn_nm", "cmpgn_start_dt", "cmpgn_end_dt", "cmpgn_key", "advtsr_id",
+        "advtsr_nm",
     )
     joined = oc.join(cand, oc["c_nbr"] == cand["candidate_nbr"], "inner").where(
         contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr")
@@ -178,9 +178,7 @@ def unmatched_orders(sales_order: DataFrame, ad_customer: DataFrame, campaigns:
     """Distinct orders no campaign matches, with the first reason that applies."""
     orders = sales_order.select("ord_nbr", "eclipse_regn_nm", "ctrc_nbr", "cust_id").distinct()
     oc = _orders_with_customers(orders, ad_customer)
-    cand = bounded_broadcast(
-        _candidate_rows(campaigns).select("candidate_nbr", "cmpgn_nbr", "cmpgn_nm")
-    )
+    cand = _candidate_rows(campaigns).select("candidate_nbr", "cmpgn_nbr", "cmpgn_nm")
     matched = (
         oc.join(cand, oc["c_nbr"] == cand["candidate_nbr"], "inner")
         .where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr"))

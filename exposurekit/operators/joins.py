@@ -9,13 +9,26 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def bounded_broadcasts(*lookups: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """Each lookup as ``broadcast(df)`` when it has at most ``max_rows`` rows, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even on
-    a large input.  Beyond the bound the join falls back to a shuffled join,
-    which adaptive execution may still convert at run time from measured sizes.
+    All lookups are measured in one Spark job, and each count stops at
+    ``max_rows + 1`` rows, so the check stays cheap even for a large input.
+    Beyond the bound the join stays a shuffled join, which adaptive execution
+    may still convert at run time from measured sizes.  Use it for lookups
+    joined to a large fact; joins between dimension-sized tables are left to
+    adaptive execution.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if not lookups:
+        return []
+    counts = None
+    for i, df in enumerate(lookups):
+        c = df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), F.col("count").alias("n"))
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(lookups)]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return bounded_broadcasts(df, max_rows=max_rows)[0]

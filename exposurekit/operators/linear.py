@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions import UNKNOWN_KEY, is_current, or_unknown, watched_fraction, whole_seconds_between
-from exposurekit.operators.joins import bounded_broadcast
+from exposurekit.operators.joins import bounded_broadcast, bounded_broadcasts
 from exposurekit.sources import Tables, views
 
 LINEAR_COLUMNS = [
@@ -54,15 +54,20 @@ def tuning_watch_fraction(tuning_event: DataFrame) -> DataFrame:
     )
 
 
-def airing_zone_offset(ad_airing: DataFrame, ad_zone: DataFrame) -> DataFrame:
+def current_zone_offsets(ad_zone: DataFrame) -> DataFrame:
+    """Distinct ``(syscode, utc_offst_num)`` of the current ad-zone versions."""
+    return ad_zone.where(is_current("eff_end_dt")).select("syscode", "utc_offst_num").distinct()
+
+
+def airing_zone_offset(ad_airing: DataFrame, ad_zone: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Each airing with its station name and the UTC offset of its current ad zone.
 
     Airings whose zone code has no current zone are dropped; several current
     versions of a zone multiply rows.  Inactive zones and NULL offsets are kept.
+    ``zones`` passes an already size-checked ``current_zone_offsets``.
     """
-    zones = bounded_broadcast(
-        ad_zone.where(is_current("eff_end_dt")).select("syscode", "utc_offst_num").distinct()
-    )
+    if zones is None:
+        zones = bounded_broadcast(current_zone_offsets(ad_zone))
     return (
         ad_airing.join(zones, "syscode", "inner")
         .select(
@@ -101,16 +106,15 @@ def linear_exposures(tables: Tables, clients: DataFrame, start: dt.date, end: dt
     tuning = tables.tuning_event.where(
         F.col("ad_evnt_start_dt").between(F.lit(start), F.lit(end)) & (F.col("sbsc_guid_key") != UNKNOWN_KEY)
     )
-    client_list = bounded_broadcast(
-        clients.select(F.col("customer_key").alias("cust_key"), "client_name", "client_id").distinct()
-    )
-    orders = bounded_broadcast(
-        tables.sales_order.select("ord_nbr", "eclipse_regn_nm", F.col("ctrc_nbr").alias("campaign")).distinct()
+    client_list, orders, spots, markets, zones = bounded_broadcasts(
+        clients.select(F.col("customer_key").alias("cust_key"), "client_name", "client_id").distinct(),
+        tables.sales_order.select("ord_nbr", "eclipse_regn_nm", F.col("ctrc_nbr").alias("campaign")).distinct(),
+        views.spot_dim(tables.ad_customer).distinct(),
+        tables.market.select("dma_cd_key", "dma_cd").distinct(),
+        current_zone_offsets(tables.ad_zone),
     )
-    spots = bounded_broadcast(views.spot_dim(tables.ad_customer).distinct())
-    markets = bounded_broadcast(tables.market.select("dma_cd_key", "dma_cd").distinct())
     airings = airing_zone_offset(
-        tables.ad_airing.where(F.col("ad_evnt_start_dt").between(F.lit(start), F.lit(end))), tables.ad_zone
+        tables.ad_airing.where(F.col("ad_evnt_start_dt").between(F.lit(start), F.lit(end))), tables.ad_zone, zones
     ).drop("syscode")
     households = linear_household_ids(tables.subscriber, tables.household_link)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions import STREAMING_SPOT_START, UNKNOWN_KEY, is_current, ntz_lit, or_unknown
-from exposurekit.operators.joins import bounded_broadcast
+from exposurekit.operators.joins import bounded_broadcasts
 from exposurekit.sources import Tables, views
 
 IMPRESSION_COLUMNS = [
@@ -87,20 +87,19 @@ def dated_impressions(stream_event: DataFrame, start: dt.date, end: dt.date) ->
     )
 
 
-def subscriber_home_geo(subscriber: DataFrame, market: DataFrame, ad_zone: DataFrame) -> DataFrame:
-    """Current home market and usable zone offset of each subscriber.
-
-    A ZIP in several markets or zones gives several rows; a subscriber with
-    no current version, market or usable zone gives none.
-    """
-    current = subscriber.where(is_current("eff_end_dt")).select("sbsc_guid_key", "zip_key").distinct()
-    markets = bounded_broadcast(
+def home_zip_markets(market: DataFrame) -> DataFrame:
+    """Distinct ``(zip_key, geography)`` of current market ZIP entries; a NULL code is '-1'."""
+    return (
         views.zip_market_xref(market)
         .where(is_current("eff_end_dt"))
         .select("zip_key", or_unknown("dma_cd").alias("geography"))
         .distinct()
     )
-    zones = bounded_broadcast(
+
+
+def home_zip_zones(ad_zone: DataFrame) -> DataFrame:
+    """Distinct ``(zip_key, utc_offset)`` of usable zones: current, active, with an offset, current coverage."""
+    return (
         views.zip_zone_xref(ad_zone)
         .where(
             is_current("eff_end_dt")
@@ -112,6 +111,24 @@ def subscriber_home_geo(subscriber: DataFrame, market: DataFrame, ad_zone: DataF
         .select("zip_key", F.col("utc_offst_num").alias("utc_offset"))
         .distinct()
     )
+
+
+def subscriber_home_geo(
+    subscriber: DataFrame,
+    market: DataFrame,
+    ad_zone: DataFrame,
+    markets: DataFrame | None = None,
+    zones: DataFrame | None = None,
+) -> DataFrame:
+    """Current home market and usable zone offset of each subscriber.
+
+    A ZIP in several markets or zones gives several rows; a subscriber with
+    no current version, market or usable zone gives none.  ``markets`` and
+    ``zones`` pass already size-checked ``home_zip_markets`` and ``home_zip_zones``.
+    """
+    if markets is None or zones is None:
+        markets, zones = bounded_broadcasts(home_zip_markets(market), home_zip_zones(ad_zone))
+    current = subscriber.where(is_current("eff_end_dt")).select("sbsc_guid_key", "zip_key").distinct()
     return (
         current.join(markets, "zip_key", "inner")
         .join(zones, "zip_key", "inner")
@@ -126,7 +143,7 @@ def campaign_clients(matches: DataFrame, clients: DataFrame) -> DataFrame:
     return (
         matches.select("cmpgn_key", "cust_key")
         .distinct()
-        .join(bounded_broadcast(client_list), "cust_key", "inner")
+        .join(client_list, "cust_key", "inner")
         .select("cmpgn_key", "client_id", "client_name")
         .distinct()
     )
@@ -143,15 +160,23 @@ def streaming_exposures(
     """Distinct streaming-TV exposures of the clients' matched campaigns; columns ``STREAMING_COLUMNS``."""
     imps = impressions if impressions is not None else stream_impressions(tables.stream_event, start, end)
     imps = imps.where(F.col("site_sctn_key") != UNKNOWN_KEY)
-    by_campaign = bounded_broadcast(campaign_clients(matches, clients))
+    by_campaign, creatives, campaign_ids, markets, zones = bounded_broadcasts(
+        campaign_clients(matches, clients),
+        views.creative_dim(tables.ad_campaign),
+        tables.ad_campaign.select("cmpgn_key", "cmpgn_id").distinct(),
+        home_zip_markets(tables.market),
+        home_zip_zones(tables.ad_zone),
+    )
     households = (
         tables.household_link.where(F.col("curr_flg") == "Y")
         .select("sbsc_guid_key", or_unknown("blockgraph_id").alias("bgid"))
         .distinct()
     )
-    geo = subscriber_home_geo(tables.subscriber, tables.market, tables.ad_zone).drop("zip_key").distinct()
-    creatives = bounded_broadcast(views.creative_dim(tables.ad_campaign))
-    campaign_ids = bounded_broadcast(tables.ad_campaign.select("cmpgn_key", "cmpgn_id").distinct())
+    geo = (
+        subscriber_home_geo(tables.subscriber, tables.market, tables.ad_zone, markets, zones)
+        .drop("zip_key")
+        .distinct()
+    )
     rows = (
         imps.select(
             "cmpgn_key", "sbsc_guid_key", "crtv_key", "site_nm", "parsed_dvic_nm", "evnt_dur", "evnt_utc_ts"
