@@ -129,21 +129,35 @@ def _orders_with_customers(sales_order: DataFrame, ad_customer: DataFrame) -> Da
     )
 
 
+def _contract_matches(oc: DataFrame, campaigns: DataFrame, cols: list[str]) -> DataFrame:
+    """Campaign rows matching each distinct (customer number, contract number) of ``oc``.
+
+    The per-row LIKE is evaluated once per distinct pair, not once per order
+    row, so a customer holding a large share of the orders costs its
+    distinct contracts times its campaigns, however many order rows repeat
+    them.  A NULL contract never matches and is dropped here.
+    """
+    keys = oc.select("c_nbr", "ctrc_nbr").where(F.col("ctrc_nbr").isNotNull()).distinct()
+    cand = _candidate_rows(campaigns).select("candidate_nbr", "cmpgn_nbr", "cmpgn_nm", *cols)
+    return (
+        keys.join(cand, keys["c_nbr"] == cand["candidate_nbr"], "inner")
+        .where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr"))
+        .select("c_nbr", "ctrc_nbr", *cols)
+    )
+
+
 def match_campaigns(sales_order: DataFrame, ad_customer: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Orders linked to campaigns by customer number and contract number; no dedup.
 
     A campaign matches an (order, customer) pair when either candidate equals
     the customer's untrimmed number, its number or name contains the contract
-    by LIKE rules, and its flight does not end before it starts.
+    by LIKE rules, and its flight does not end before it starts.  One row per
+    (order row, customer, campaign row) triple.
     """
     oc = _orders_with_customers(sales_order, ad_customer)
-    cand = _candidate_rows(campaigns).select(
-        "candidate_nbr", "cmpgn_nbr", "cmpgn_nm", "cmpgn_start_dt", "cmpgn_end_dt", "cmpgn_key", "advtsr_id",
-        "advtsr_nm",
-    )
-    joined = oc.join(cand, oc["c_nbr"] == cand["candidate_nbr"], "inner").where(
-        contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr")
-    )
+    cols = ["cmpgn_start_dt", "cmpgn_end_dt", "cmpgn_key", "advtsr_id", "advtsr_nm"]
+    pairs = _contract_matches(oc, campaigns, cols)
+    joined = oc.join(pairs, ["c_nbr", "ctrc_nbr"], "inner")
     return joined.select(
         "cust_key",
         "cust_id",
@@ -178,13 +192,8 @@ def unmatched_orders(sales_order: DataFrame, ad_customer: DataFrame, campaigns:
     """Distinct orders no campaign matches, with the first reason that applies."""
     orders = sales_order.select("ord_nbr", "eclipse_regn_nm", "ctrc_nbr", "cust_id").distinct()
     oc = _orders_with_customers(orders, ad_customer)
-    cand = _candidate_rows(campaigns).select("candidate_nbr", "cmpgn_nbr", "cmpgn_nm")
-    matched = (
-        oc.join(cand, oc["c_nbr"] == cand["candidate_nbr"], "inner")
-        .where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr"))
-        .select("ord_nbr")
-        .distinct()
-    )
+    pairs = _contract_matches(oc, campaigns, []).distinct()
+    matched = oc.join(pairs, ["c_nbr", "ctrc_nbr"], "left_semi").select("ord_nbr").distinct()
     # Order rows equal in ord_nbr are copies, so the order number identifies a distinct order.
     has_customer = oc.select("ord_nbr").distinct().withColumn("has_customer", F.lit(True))
     return (
