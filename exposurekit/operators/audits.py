@@ -209,21 +209,57 @@ def station_completion_quantiles(tuning_event: DataFrame, accuracy: int = 100_00
 
 
 def tuning_sessions(tuning_event: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Viewing sessions per subscriber: runs of tunings with no start gap over ``gap_minutes``."""
-    rows = tuning_event.where(F.col("sbsc_guid_key") != UNKNOWN_KEY).distinct()
-    w = Window.partitionBy("sbsc_guid_key").orderBy("ad_tuning_evnt_start_ts")
-    prev = F.lag("ad_tuning_evnt_start_ts").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("ad_tuning_evnt_start_ts"))
-    starts = rows.withColumn("new_session", F.when(prev.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
-    sessions = starts.withColumn(
-        "session_no", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return sessions.groupBy("sbsc_guid_key", "session_no").agg(
-        F.min("ad_tuning_evnt_start_ts").alias("session_start"),
-        F.coalesce(F.max("ad_tuning_evnt_end_ts"), F.max("ad_tuning_evnt_start_ts")).alias("session_end"),
+    """Viewing sessions per subscriber: runs of tunings with no start gap over ``gap_minutes``.
+
+    Sorting windows run per (subscriber, UTC hour), never over a whole
+    subscriber, so even a subscriber with a large share of all rows is spread
+    over many tasks.  What crosses an hour boundary is carried by small
+    per-hour aggregates: the previous hour's last start, and the start of
+    the session still open at the end of earlier hours.  A session is
+    identified by its first start, which is its group key.
+    """
+    ts, sub = "ad_tuning_evnt_start_ts", "sbsc_guid_key"
+    rows = (
+        tuning_event.where(F.col(sub) != UNKNOWN_KEY)
+        .distinct()
+        .select(sub, "ad_evnt_key", ts, "ad_tuning_evnt_end_ts", F.date_trunc("hour", ts).alias("hour"))
+    )
+    by_hour = Window.partitionBy(sub).orderBy("hour")
+    in_hour = Window.partitionBy(sub, "hour").orderBy(ts)
+    last_starts = (
+        rows.groupBy(sub, "hour")
+        .agg(F.max(ts).alias("hour_last"))
+        .select(sub, "hour", F.lag("hour_last").over(by_hour).alias("prev_hour_last"))
+    )
+    prev = F.coalesce(F.lag(ts).over(in_hour), F.col("prev_hour_last"))
+    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
+    flagged = (
+        rows.join(last_starts, [sub, "hour"], "inner")
+        .withColumn("opens", prev.isNull() | (gap > gap_minutes * 60 * 1_000_000))
+        .withColumn(
+            "open_in_hour",
+            F.max(F.when(F.col("opens"), F.col(ts))).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+    )
+    carried = (
+        flagged.groupBy(sub, "hour")
+        .agg(F.max(F.when(F.col("opens"), F.col(ts))).alias("hour_open"))
+        .select(
+            sub,
+            "hour",
+            F.last("hour_open", ignorenulls=True)
+            .over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("open_before"),
+        )
+    )
+    sessions = flagged.join(carried, [sub, "hour"], "inner").withColumn(
+        "session_start", F.coalesce("open_in_hour", "open_before")
+    )
+    return sessions.groupBy(sub, "session_start").agg(
+        F.coalesce(F.max("ad_tuning_evnt_end_ts"), F.max(ts)).alias("session_end"),
         F.count(F.lit(1)).alias("tunings"),
         F.count_distinct("ad_evnt_key").alias("airings"),
-    ).drop("session_no")
+    )
 
 
 def campaign_pacing(ad_campaign: DataFrame, impressions: DataFrame) -> DataFrame:

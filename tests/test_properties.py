@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import random
 import math
 
 import pytest
@@ -163,3 +165,50 @@ def test_duplicated_source_rows_change_no_exposure(spark, data_root, scratch_dir
     for x, y in ((a.linear, b.linear), (a.streaming, b.streaming)):
         assert collections.Counter(map(tuple, x.collect())) == collections.Counter(map(tuple, y.collect()))
     assert lin_ops.LINEAR_COLUMNS == a.linear.columns
+
+
+def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
+    out = {}
+    by_sub = collections.defaultdict(list)
+    for key, sub, start, end in set(rows):
+        if sub != -1:
+            by_sub[sub].append((start, end, key))
+    for sub, items in by_sub.items():
+        items.sort(key=lambda x: x[0])
+        current, prev = None, None
+        for start, end, key in items:
+            if prev is None or start - prev > gap:
+                current = start
+                out[(sub, current)] = {"ends": [], "starts": [], "keys": set(), "n": 0}
+            s = out[(sub, current)]
+            s["n"] += 1
+            s["keys"].add(key)
+            s["starts"].append(start)
+            if end is not None:
+                s["ends"].append(end)
+            prev = start
+    return {
+        k: (max(v["ends"]) if v["ends"] else max(v["starts"]), v["n"], len(v["keys"])) for k, v in out.items()
+    }
+
+
+def test_sessions_match_a_brute_force_sessionizer(spark):
+    rng = random.Random(17)
+    rows = []
+    base = dt.datetime(2026, 11, 2, 10, 40)
+    for sub in (1, 2, 3, -1):
+        t = base
+        for i in range(120 if sub == 1 else 25):
+            t = t + dt.timedelta(minutes=rng.choice([0, 5, 25, 30, 31, 59, 95, 240]), seconds=rng.choice([0, 1]))
+            end = None if rng.random() < 0.2 else t + dt.timedelta(seconds=rng.randint(-10, 60))
+            rows.append((rng.randint(1, 6), sub, t, end))
+    rows += rows[:7]
+    schema = (
+        "ad_evnt_key bigint, sbsc_guid_key bigint, ad_tuning_evnt_start_ts timestamp_ntz, "
+        "ad_tuning_evnt_end_ts timestamp_ntz"
+    )
+    got = {
+        (r.sbsc_guid_key, r.session_start): (r.session_end, r.tunings, r.airings)
+        for r in audits.tuning_sessions(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert got == _brute_sessions(rows)
