@@ -48,6 +48,12 @@ def stored_partitions(spark: SparkSession, table: str) -> list[tuple[int, dt.dat
     return out
 
 
+def stored_process_dates(spark: SparkSession, table: str) -> DataFrame:
+    """The table's process dates as a one-column DataFrame, from catalog metadata without reading data."""
+    days = sorted({day for _, day in stored_partitions(spark, table)})
+    return spark.createDataFrame([(d,) for d in days], "process_dt date")
+
+
 def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[int, dt.date]]) -> int:
     """Drop the given partitions in one statement; returns how many were named."""
     specs = sorted(set(partitions))
@@ -112,6 +118,7 @@ __all__ = [
     "read_extract",
     "remove_staged",
     "shared_dir",
+    "stored_process_dates",
     "stage_rows",
     "stored_partitions",
     "table_exists",

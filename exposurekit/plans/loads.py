@@ -92,7 +92,7 @@ class ExposureLoad:
 
     def prepare(self) -> RunSummary:
         """Steps 2-4: expired dates, client count, batch checks and staging; the table is untouched."""
-        found = store.read_extract(self.spark, self.table)
+        found = store.stored_process_dates(self.spark, self.table)
         expired = [r[0] for r in extract.expired_process_dates(found, self.max_history).collect()]
         client_rows = self.clients.count()
         batch = build_exposure_batch(
@@ -215,6 +215,6 @@ def load_summary(
     """The diagnostics a load would report, without building or writing its batch."""
     if max_history < 1:
         raise LoadError(f"max_history must be at least 1, got {max_history}")
-    found = store.read_extract(spark, table)
+    found = store.stored_process_dates(spark, table)
     expired = sorted(r[0] for r in extract.expired_process_dates(found, max_history).collect())
     return RunSummary(expired, clients.count(), start, end)

@@ -46,13 +46,21 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _new_impressions(batch: DataFrame, table_path: str, date_col: str) -> DataFrame:
-    """Impressions of the batch whose event key the table does not hold yet."""
+    """Impressions of the batch whose event key the table does not hold yet.
+
+    Copies share every value, so a stored copy sits in the same date
+    partition; only the partitions of the batch's dates (a short list read
+    first) are compared, never the whole history.
+    """
     kept = batch.where(is_impression()).dropDuplicates(["ad_evnt_key"])
     if date_col not in kept.columns:
         kept = kept.withColumn(date_col, utc_date("evnt_utc_ts"))
     spark = batch.sparkSession
     if _path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select("ad_evnt_key", date_col)
+        dates = [r[0] for r in kept.select(date_col).distinct().collect()]
+        stored = (
+            spark.read.parquet(table_path).where(F.col(date_col).isin(dates)).select("ad_evnt_key", date_col)
+        )
         kept = kept.join(stored, ["ad_evnt_key", date_col], "left_anti")
     return kept
 
