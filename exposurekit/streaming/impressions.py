@@ -45,29 +45,32 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _new_impressions(batch: DataFrame, table_path: str, date_col: str) -> DataFrame:
+def _with_partition_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    derived = {"ts_date": utc_date("evnt_utc_ts"), "ts_hour": F.hour("evnt_utc_ts")}
+    return df.withColumns({c: derived[c] for c in cols if c not in df.columns})
+
+
+def _new_impressions(batch: DataFrame, table_path: str, partition_cols: list[str]) -> DataFrame:
     """Impressions of the batch whose event key the table does not hold yet.
 
-    Copies share every value, so a stored copy sits in the same date
-    partition; only the partitions of the batch's dates (a short list read
-    first) are compared, never the whole history.
+    Copies share every value, so a stored copy sits in the same partition;
+    only the partitions the batch touches (short value lists read first) are
+    compared, never the whole history.
     """
-    kept = batch.where(is_impression()).dropDuplicates(["ad_evnt_key"])
-    if date_col not in kept.columns:
-        kept = kept.withColumn(date_col, utc_date("evnt_utc_ts"))
+    kept = _with_partition_columns(batch.where(is_impression()).dropDuplicates(["ad_evnt_key"]), partition_cols)
     spark = batch.sparkSession
     if _path_exists(spark, table_path):
-        dates = [r[0] for r in kept.select(date_col).distinct().collect()]
-        stored = (
-            spark.read.parquet(table_path).where(F.col(date_col).isin(dates)).select("ad_evnt_key", date_col)
-        )
-        kept = kept.join(stored, ["ad_evnt_key", date_col], "left_anti")
+        stored = spark.read.parquet(table_path)
+        for c in partition_cols:
+            values = [r[0] for r in kept.select(c).distinct().collect()]
+            stored = stored.where(F.col(c).isin(values))
+        kept = kept.join(stored.select("ad_evnt_key", *partition_cols), ["ad_evnt_key", *partition_cols], "left_anti")
     return kept
 
 
 def append_new_impressions(batch: DataFrame, table_path: str) -> None:
     """Append the batch's new impressions to the table, partitioned by event date."""
-    new = _new_impressions(batch, table_path, "evnt_utc_dt")
+    new = _new_impressions(batch, table_path, ["evnt_utc_dt"])
     new.select(*EVENT_COLUMNS).write.mode("append").partitionBy("evnt_utc_dt").parquet(table_path)
 
 
@@ -90,25 +93,32 @@ def read_impressions(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: str) -> None:
-    """Store the batch's new impressions, then recount every UTC hour on the dates it touched.
+    """Store the batch's new impressions, then recount every UTC hour the batch touched.
 
-    The touched dates come from every impression in the batch, stored before
-    or not, so a batch replayed after a stop between the two writes still
-    recounts its dates.  They are read before anything is written: a batch
-    spans few dates, and the list drives partition pruning of the recount.
+    The impression store and the counts are partitioned by UTC date and hour,
+    so a batch reads and rewrites only the hours it holds rows for, however
+    late they are.  The touched hours come from every impression in the
+    batch, stored before or not, so a batch replayed after a stop between the
+    two writes still recounts them.
     """
     spark = batch.sparkSession
+    parts = ["ts_date", "ts_hour"]
     touched = [
-        r[0]
-        for r in batch.where(is_impression()).select(utc_date("evnt_utc_ts").alias("ts_date")).distinct().collect()
+        (r[0], r[1])
+        for r in _with_partition_columns(batch.where(is_impression()), parts).select(*parts).distinct().collect()
     ]
     if not touched:
         return
-    new = _new_impressions(batch, impressions_path, "ts_date").select(*EVENT_COLUMNS, "ts_date")
-    new.write.mode("append").partitionBy("ts_date").parquet(impressions_path)
-    stored = spark.read.parquet(impressions_path).where(F.col("ts_date").isin(touched))
+    new = _new_impressions(batch, impressions_path, parts).select(*EVENT_COLUMNS, *parts)
+    new.write.mode("append").partitionBy(*parts).parquet(impressions_path)
+    hours = spark.createDataFrame(touched, "ts_date date, ts_hour int")
+    stored = (
+        spark.read.parquet(impressions_path)
+        .where(F.col("ts_date").isin(sorted({d for d, _ in touched})))
+        .join(F.broadcast(hours), parts, "left_semi")
+    )
     counts = stored.groupBy(
-        "ts_date", "cmpgn_key", F.date_trunc("hour", "evnt_utc_ts").cast("timestamp_ntz").alias("hour_start")
+        *parts, "cmpgn_key", F.date_trunc("hour", "evnt_utc_ts").cast("timestamp_ntz").alias("hour_start")
     ).agg(
         F.count_distinct("ad_evnt_key").alias("impressions"),
         F.count_distinct("sbsc_guid_key").alias("households"),
@@ -116,7 +126,7 @@ def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: s
     (
         counts.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
-        .partitionBy("ts_date")
+        .partitionBy(*parts)
         .parquet(counts_path)
     )
 

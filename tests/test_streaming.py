@@ -70,3 +70,17 @@ def test_hourly_counts_include_late_rows(spark, scratch_dir):
         (T0 + dt.timedelta(hours=2), 1, 1),
         (T0 - dt.timedelta(days=3), 1, 1),
     }
+
+
+def test_hourly_counts_restart_from_checkpoint(spark, scratch_dir):
+    root = Path(scratch_dir)
+    _feed(spark, root / "made", BATCHES)
+    files = _files(root / "made")
+    feed = root / "feed"
+    paths = [str(root / "imps"), str(root / "counts"), str(root / "ckpt")]
+    _stage_files(root / "made", feed, files[:1])
+    jobs.start_hourly_counts(jobs.event_stream(spark, str(feed)), *paths).awaitTermination()
+    _stage_files(root / "made", feed, files)
+    jobs.start_hourly_counts(jobs.event_stream(spark, str(feed)), *paths).awaitTermination()
+    got = sorted((r.hour_start, r.impressions, r.households) for r in jobs.read_hourly_counts(spark, paths[1]).collect())
+    assert got == sorted([(T0, 3, 2), (T0 + dt.timedelta(hours=2), 1, 1), (T0 - dt.timedelta(days=3), 1, 1)])
