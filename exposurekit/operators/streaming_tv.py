@@ -65,13 +65,16 @@ def is_impression() -> F.Column:
     )
 
 
+def impression_rows(stream_event: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Impression rows whose date column lies in ``[start, end]``, re-delivered copies still present."""
+    return stream_event.where(
+        F.col("evnt_utc_dt").between(F.lit(start), F.lit(end)) & is_impression()
+    ).select(*IMPRESSION_COLUMNS)
+
+
 def stream_impressions(stream_event: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct impressions whose date column lies in ``[start, end]``."""
-    return (
-        stream_event.where(F.col("evnt_utc_dt").between(F.lit(start), F.lit(end)) & is_impression())
-        .select(*IMPRESSION_COLUMNS)
-        .distinct()
-    )
+    return impression_rows(stream_event, start, end).distinct()
 
 
 def dated_impressions(stream_event: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -157,8 +160,13 @@ def streaming_exposures(
     matches: DataFrame,
     impressions: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct streaming-TV exposures of the clients' matched campaigns; columns ``STREAMING_COLUMNS``."""
-    imps = impressions if impressions is not None else stream_impressions(tables.stream_event, start, end)
+    """Distinct streaming-TV exposures of the clients' matched campaigns; columns ``STREAMING_COLUMNS``.
+
+    Re-delivered copies give identical output rows, which the final DISTINCT
+    collapses, so the impression fact is not de-duplicated on its own first:
+    that would cost a full shuffle of the largest input for no change.
+    """
+    imps = impressions if impressions is not None else impression_rows(tables.stream_event, start, end)
     imps = imps.where(F.col("site_sctn_key") != UNKNOWN_KEY)
     by_campaign, creatives, campaign_ids, markets, zones = bounded_broadcasts(
         campaign_clients(matches, clients),
