@@ -223,3 +223,48 @@ def household_first_exposure(e: DataFrame) -> DataFrame:
             "exposures",
         )
     )
+
+
+def market_households(household_link: DataFrame, home_geo: DataFrame) -> DataFrame:
+    """Distinct ``(geography, bgid)``: known households of current subscribers, by home market.
+
+    A subscriber's households come from its current household rows; its
+    home markets from ``home_geo`` (``subscriber_home_geo``), so a ZIP in two
+    markets counts the household in both.
+    """
+    households = household_link.where((F.col("curr_flg") == "Y") & F.col("blockgraph_id").isNotNull()).select(
+        "sbsc_guid_key", F.col("blockgraph_id").alias("bgid")
+    )
+    return households.join(home_geo.select("sbsc_guid_key", "geography"), "sbsc_guid_key", "inner").select(
+        "geography", "bgid"
+    ).distinct()
+
+
+def market_household_penetration(e: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per client and market: households reached, those living in the market, and the market's share reached.
+
+    ``universe`` is ``market_households``.  Linear rows carry the market of
+    the airing and streaming rows the home market, so a household can be
+    reached in a market it does not live in; ``penetration`` counts only
+    reached households of the market's own universe.  NULL when the market
+    has no known households.
+    """
+    reached = _known_households(e).select("client_id", "geography", "bgid").distinct()
+    home = universe.withColumn("lives_here", F.lit(True))
+    per_client = (
+        reached.join(home, ["geography", "bgid"], "left")
+        .groupBy("client_id", "geography")
+        .agg(
+            F.count(F.lit(1)).alias("reached_households"),
+            F.count("lives_here").alias("reached_in_market"),
+        )
+    )
+    sizes = universe.groupBy("geography").agg(F.count(F.lit(1)).alias("market_households"))
+    return per_client.join(sizes, "geography", "left").select(
+        "client_id",
+        "geography",
+        "reached_households",
+        "reached_in_market",
+        F.coalesce("market_households", F.lit(0)).alias("market_households"),
+        (F.col("reached_in_market") / F.col("market_households")).alias("penetration"),
+    )

@@ -261,3 +261,11 @@ def exposure_sample(spark: SparkSession, source_dir: str, n: int = 100, seed: in
 def batch_field_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Over-long bounded text values of the period's exposure rows."""
     return extract.extract_field_length_check(period_exposures(spark, source_dir))
+
+
+def market_household_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each market's known households that each client reached over the period."""
+    t = _tables(spark, source_dir)
+    geo = streaming_tv.subscriber_home_geo(t.subscriber, t.market, t.ad_zone)
+    universe = reports.market_households(t.household_link, geo)
+    return reports.market_household_penetration(period_exposures(spark, source_dir), universe)
