@@ -219,10 +219,14 @@ def tuning_sessions(tuning_event: DataFrame, gap_minutes: int = 30) -> DataFrame
     identified by its first start, which is its group key.
     """
     ts, sub = "ad_tuning_evnt_start_ts", "sbsc_guid_key"
+    # One shuffle by (subscriber, hour) serves the dedup, the in-hour windows,
+    # the per-hour aggregates and the joins back to those aggregates.
     rows = (
         tuning_event.where(F.col(sub) != UNKNOWN_KEY)
+        .withColumn("hour", F.date_trunc("hour", ts))
+        .repartition(sub, "hour")
         .distinct()
-        .select(sub, "ad_evnt_key", ts, "ad_tuning_evnt_end_ts", F.date_trunc("hour", ts).alias("hour"))
+        .select(sub, "ad_evnt_key", ts, "ad_tuning_evnt_end_ts", "hour")
     )
     by_hour = Window.partitionBy(sub).orderBy("hour")
     in_hour = Window.partitionBy(sub, "hour").orderBy(ts)
