@@ -2,12 +2,13 @@
 
 Small transducers read the words of a clause: one finds insults, by whole words and by word stems with
 learned weights; the others find threats, second-person targets, negation and reported speech. Their
-composition yields the clause's kind and weight. A document's score joins its matched clauses, never
-isolated words: a negated or reported insult counts by how toxic such clauses proved in labelled rows.
+composition yields the clause's kind and insults. A document's score joins its matched clauses, never
+isolated words: how much a negated, reported or aimed insult counts is fitted on labelled rows.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -36,37 +37,56 @@ CONTEXT = {
 
 @dataclass(frozen=True)
 class ClauseGrammar:
-    """Insult weights by word and by stem (with a trailing ``*``), and the trust in each clause kind."""
+    """Insult weights by word and by stem (with a trailing ``*``), and what each clause kind counts.
+
+    ``scale`` is the evidence at which a document's score reaches ``AT_SCALE``.
+    """
 
     insults: dict[str, float]
-    trust: dict[str, float] = field(default_factory=dict)
+    counts: dict[str, float] = field(default_factory=dict)
+    scale: float = 0.1
 
     def _insult(self, word: str) -> float:
         return max(self.insults.get(word, 0.0), self.insults.get(word[:STEM] + "*", 0.0))
 
-    def clauses(self, text: str) -> Iterator[tuple[str, float]]:
-        """Kind and weight of every clause that holds an insult."""
+    def clauses(self, text: str) -> Iterator[tuple[str, dict[str, float]]]:
+        """Kind and insults of every clause that holds an insult."""
         for clause in _CLAUSES.split(text):
-            state, weight = set(), 0.0
-            for word in _WORDS.findall(clause):
-                state.update(kind for kind, words in _CONTEXT_SETS.items() if word in words)
-                weight = max(weight, self._insult(word))
-            if weight:
-                if state & {"threat", "target"}:
-                    weight = 1 - (1 - weight) * 0.8
-                kind = next((k for k in ("reported", "negated") if k in state), "plain")
-                yield kind, weight
+            words = _WORDS.findall(clause)
+            if insults := {w: weight for w in words if (weight := self._insult(w))}:
+                state = {kind for kind, opened in _CONTEXT_SETS.items() if not opened.isdisjoint(words)}
+                qualified = state & {"negated", "reported"}
+                yield "qualified" if qualified else "aimed" if state else "plain", insults
+
+    def evidence(self, text: str | None) -> dict[str, float]:
+        """Evidence per clause kind: distinct insults, weighed against the length of the text."""
+        text = (text or "").lower()
+        words = _WORDS.findall(text)
+        patterns = set(words)
+        patterns |= {w[:STEM] + "*" for w in patterns}
+        found = dict.fromkeys(KINDS, 0.0)
+        if self.insults.keys().isdisjoint(patterns):
+            return found
+        strongest: dict[str, str] = {}
+        weights: dict[str, float] = {}
+        for kind, insults in self.clauses(text):
+            weights |= insults
+            for word in insults:
+                strongest[word] = max(kind, strongest.get(word, kind), key=KINDS.index)
+        for word, kind in strongest.items():
+            found[kind] -= math.log(1 - weights[word]) / math.sqrt(len(words) + 50)
+        return found
 
     def score(self, text: str | None) -> float:
-        """Chance that ``text`` is toxic, from its strongest clauses."""
-        text = (text or "").lower()
-        words = set(_WORDS.findall(text))
-        if self.insults.keys().isdisjoint(words) and self.insults.keys().isdisjoint({w[:STEM] + "*" for w in words}):
-            return 0.0
-        best = sorted((w * self.trust.get(kind, 1.0) for kind, w in self.clauses(text)), reverse=True)
-        return float(1 - np.prod([1 - w for w in best[:3] if w >= 0.5 * best[0]]))
+        """Chance that ``text`` is toxic, from its matched clauses."""
+        total = sum(self.counts.get(kind, 1.0) * e for kind, e in self.evidence(text).items())
+        return 1 - (1 - AT_SCALE) ** (total / self.scale)
 
 
+#: Kinds of clauses, from the weakest to the strongest: negated or reported, plain, aimed at someone.
+KINDS = ["qualified", "plain", "aimed"]
+#: Score of a document whose evidence equals the scale.
+AT_SCALE = 0.3
 _CONTEXT_SETS = {kind: frozenset(words) for kind, words in CONTEXT.items()}
 
 
@@ -100,6 +120,8 @@ def learn_grammar(
         .dropDuplicates(["doc_id"])
     )
     rows = text_rows(documents, id_col, text_col).join(F.broadcast(chosen), "doc_id")
+    # A quarter of the sample calibrates scores, on documents that no insult was learned from.
+    kept_back = F.xxhash64("doc_id") % 4 == 0
 
     def used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 8 << 20):
@@ -115,7 +137,8 @@ def learn_grammar(
             )
 
     patterns = (
-        rows.mapInArrow(used, "pattern string, toxic bigint, total bigint")
+        rows.where(~kept_back)
+        .mapInArrow(used, "pattern string, toxic bigint, total bigint")
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .where("toxic >= 3")
@@ -126,29 +149,37 @@ def learn_grammar(
     )
     grammar = ClauseGrammar({row["pattern"]: row["weight"] for row in patterns.collect()})
 
-    def kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+    def weighed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 8 << 20):
-            for text, label in zip(piece.column("text").to_pylist(), piece.column("label").to_pylist()):
-                found = {kind for kind, _ in grammar.clauses((text or "").lower())}
-                if len(found) == 1:
-                    seen[found.pop(), label > 0] += 1
-        yield record_batch(
-            kind=pa.array([k for k, _ in seen], pa.string()),
-            toxic=pa.array([n if t else 0 for (_, t), n in seen.items()], pa.int64()),
-            total=pa.array(list(seen.values()), pa.int64()),
-        )
-
-    rates = (
-        rows.mapInArrow(kinds, "kind string, toxic bigint, total bigint")
-        .groupBy("kind")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .collect()
-    )
-    # Ten documents' worth of prior belief that a clause kind is as toxic as its insult.
-    found = {row["kind"]: (row["toxic"] + 10) / (row["total"] + 10) for row in rates}
-    plain = found.get("plain", 1.0)
-    return ClauseGrammar(grammar.insults, {kind: min(1.0, rate / plain) for kind, rate in found.items()})
+            found = [grammar.evidence(text) for text in piece.column("text").to_pylist()]
+            yield record_batch(
+                toxic=piece.column("label"), **{k: pa.array([e[k] for e in found], pa.float64()) for k in KINDS}
+            )
+
+    kinds = ", ".join(f"{kind} double" for kind in KINDS)
+    judged = rows.where(kept_back).mapInArrow(weighed, f"toxic int, {kinds}").collect()
+    return calibrated(grammar, np.array([list(row) for row in judged], float).reshape(-1, 1 + len(KINDS)))
+
+
+def calibrated(grammar: ClauseGrammar, judged: np.ndarray) -> ClauseGrammar:
+    """Choose what clause kinds count, and the scale, for the best F1 on judged documents.
+
+    ``judged`` has a row per document: its label, then its evidence per kind.
+    """
+    best = (0.0, grammar.counts, grammar.scale)
+    toxic = judged[:, 0] > 0
+    for qualified, aimed in ((1.0, 1.0), (0.5, 1.0), (0.0, 1.0), (1.0, 1.5), (0.5, 1.5), (0.0, 1.5)):
+        total = judged[:, 1:] @ np.array([qualified, 1.0, aimed])
+        order = np.argsort(-total, kind="stable")
+        hits = np.cumsum(toxic[order])
+        quality = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+        following = np.append(total[order][1:], 0.0)
+        quality[(total[order] <= following) | (total[order] <= 0)] = 0
+        if len(quality) and quality.max() > best[0]:
+            at = int(quality.argmax())
+            scale = (total[order][at] + following[at]) / 2
+            best = (quality[at], dict(zip(KINDS, (qualified, 1.0, aimed), strict=True)), float(scale))
+    return ClauseGrammar(grammar.insults, best[1], best[2])
 
 
 def score_toxicity(
