@@ -118,7 +118,7 @@ def _render(symbols: Symbols, begin: int, end: int, removed: np.ndarray) -> byte
 
 
 def remove_repeated_passages(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, gram: int = 8
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, gram: int = 5
 ) -> DataFrame:
     """Remove each word covered by a ``window``-word run that also starts earlier in the corpus.
 
