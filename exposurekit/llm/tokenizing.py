@@ -35,6 +35,13 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _grown(array: np.ndarray, size: int) -> np.ndarray:
+    """``array``, with room for ``size`` entries; doubling keeps the copies few."""
+    while size > len(array):
+        array = np.concatenate([array, np.empty_like(array)])
+    return array
+
+
 class _Memo(dict):
     """A dict that computes missing values."""
 
@@ -72,7 +79,9 @@ class WordTokenizer:
         self.letters = _Memo(self._letter_ids)
         self.rests = _Memo(self._encode)
         self.ids = np.empty(1 << 20, np.uint32)
-        self.start = np.zeros(1, np.int64)
+        # Where each word's ids start; one more entry marks the end of the last word's.
+        self.start = np.zeros(1 << 16, np.int64)
+        self.known = 0
 
     def _slot(self, word: str) -> int:
         self.new.append(word)
@@ -99,11 +108,12 @@ class WordTokenizer:
             return
         found = [self._word_ids(word) for word in self.new]
         self.new = []
-        ends = self.start[-1] + np.cumsum([len(ids) for ids in found])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ids[self.start[-1] : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32)
-        self.start = np.concatenate([self.start, ends])
+        ends = self.start[self.known] + np.cumsum([len(ids) for ids in found])
+        self.ids = _grown(self.ids, int(ends[-1]))
+        self.ids[self.start[self.known] : ends[-1]] = np.array([i for ids in found for i in ids], np.uint32)
+        self.start = _grown(self.start, self.known + len(found) + 1)
+        self.start[self.known + 1 : self.known + 1 + len(found)] = ends
+        self.known += len(found)
 
     def _split(self, text: str) -> list[str]:
         if not self.spaced:
