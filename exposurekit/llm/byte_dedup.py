@@ -36,7 +36,7 @@ class RunLengthIndex:
             key = (key << 9) | padded[i : i + n]
         levels, width = [], 7
         while True:
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             ordered = key[order]
             step = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
             rank = np.empty(n + 1, np.int64)
@@ -81,20 +81,30 @@ class RunLengthIndex:
 
 def _single_windows(group: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Windows of passages without a copy that start nowhere else either."""
+    anchors = group.column("anchor").to_numpy()
+    copies = group.column("copies").to_numpy()
+    # An anchor with one distinct passage has nothing to compare: its windows are in every copy.
+    shared = np.zeros(len(anchors), bool)
+    shared[1:] = anchors[1:] == anchors[:-1]
+    shared[:-1] |= shared[1:]
+    at = np.flatnonzero(shared | (copies == 1))
+    if not len(at):
+        return
+    group = group.take(pa.array(at))
     passages = group.column("passage").to_pylist()
     parts = [p + (b"%010o" % i).translate(_END_DIGITS) for i, p in enumerate(passages)]
     longest = RunLengthIndex(np.frombuffer(b"".join(parts), np.uint8)).matching_statistics()
     begin = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).tolist()
     rows, windows = [], []
-    for i in np.flatnonzero(group.column("copies").to_numpy() == 1).tolist():
+    for i in np.flatnonzero(copies[at] == 1).tolist():
         keep = longest[begin[i] : begin[i] + len(passages[i]) - length + 1] < length
         if keep.any():
             rows.append(i)
             windows.append(np.packbits(keep).tobytes())
-    at = pa.array(rows, pa.int64())
+    kept = pa.array(rows, pa.int64())
     yield record_batch(
-        doc_id=group.column("doc_id").take(at),
-        place=group.column("place").take(at),
+        doc_id=group.column("doc_id").take(kept),
+        place=group.column("place").take(kept),
         windows=pa.array(windows, pa.binary()),
     )
 
@@ -126,7 +136,7 @@ def remove_repeated_bytes(
     which may cut a character in two. Null and empty texts have no bytes.
     """
     rule = Repeats(_read, _single_windows, _render, window, gram)
-    return remove_repeats(documents, rule, id_col, text_col).select(
+    return remove_repeats(documents, rule, id_col, text_col, group_rows=4_000).select(
         "doc_id",
         F.col("n_symbols").alias("n_bytes"),
         "n_removed",
