@@ -126,7 +126,7 @@ def _render(symbols: Symbols, begin: int, end: int, removed: np.ndarray) -> byte
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200, gram: int = 40
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200, gram: int = 32
 ) -> DataFrame:
     """Remove each byte covered by a ``window``-byte string that also starts anywhere else.
 

@@ -29,7 +29,7 @@ from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows,
 from exposurekit.llm.scanning import covered, spans, window_hashes, window_minima
 
 #: Text bytes handled at once inside a task.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 #: Low bits of a window key that hold the position of a gram; the others order grams by hash.
 _POSITION = np.uint64((1 << 34) - 1)
 
@@ -166,7 +166,7 @@ def _removed(rule: Repeats):
                 stay = np.unpackbits(np.frombuffer(bits, np.uint8))
                 part = repeated[at : at + len(stay)]
                 part &= stay[: len(part)] == 0
-            gone = covered(np.flatnonzero(repeated), rule.length, n)
+            gone = covered(repeated, rule.length)
             bounds = _text_bounds(symbols.text, piece.num_rows)
             opened, closed = spans(gone, symbols.text)
             out = {"n_symbols": [], "n_removed": [], "removed": [], "kept_text": []}

@@ -144,12 +144,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Mask of ``n`` positions that lie in a window of ``length`` from one of ``starts``."""
-    change = np.zeros(n + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + length, n), -1)
-    return np.cumsum(change[:-1]) > 0
+def covered(windows: np.ndarray, length: int) -> np.ndarray:
+    """Mask of the positions that lie in a window of ``length`` from any marked start."""
+    total = np.concatenate([np.zeros(length, np.int64), np.cumsum(windows)])
+    return total[length:] > total[:-length]
 
 
 def spans(mask: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
