@@ -29,6 +29,8 @@ __all__ = [
     "customer_number_candidate",
     "week_start",
     "local_time",
+    "hour_start",
+    "second_text",
     "utc_date",
 ]
 
@@ -84,12 +86,13 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds between two timestamps, each truncated to the whole second first.
 
     From 0.9 s to 1.1 s this gives 1: it counts second boundaries crossed.
-    Works on timestamp_ntz without touching the session time zone.
+    Timestamps are timestamp_ntz values, whose difference never depends on the session time zone.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     anchor = F.lit(_SECOND_ANCHOR_TEXT).cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", anchor, e) - F.timestamp_diff("SECOND", anchor, s)
+    since_anchor = [(c - anchor).cast("interval second").cast("bigint") for c in (e, s)]
+    return since_anchor[0] - since_anchor[1]
 
 
 def watched_fraction(seconds: str | Column, length: str | Column) -> Column:
@@ -149,4 +152,15 @@ def local_time(ts: str | Column, offset_hours: str | Column) -> Column:
     """UTC timestamp shifted by a zone's UTC offset in hours (negative west of UTC)."""
     t = F.col(ts) if isinstance(ts, str) else ts
     o = F.col(offset_hours) if isinstance(offset_hours, str) else offset_hours
-    return F.timestamp_add("HOUR", o, t)
+    return t + F.make_dt_interval(F.lit(0), o)
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the hour of a timestamp_ntz, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_date(t).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(t))
+
+
+def second_text(ts: str | Column) -> Column:
+    """A timestamp_ntz as ``yyyy-MM-dd HH:mm:ss``, the fraction of the second dropped."""
+    return F.substring((F.col(ts) if isinstance(ts, str) else ts).cast("string"), 1, 19)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from exposurekit.functions import (
     UNKNOWN_KEY,
+    hour_start,
     is_current,
     or_unknown,
     utc_date,
@@ -47,14 +48,17 @@ def tuning_orphan_counts(tables: Tables) -> DataFrame:
     customers = bounded_broadcast(_flag(tables.ad_customer.select("cust_key"), "has_customer"))
     spots = bounded_broadcast(_flag(views.spot_dim(tables.ad_customer).select("cust_key", "spot_key"), "has_spot"))
     markets = bounded_broadcast(_flag(tables.market.select("dma_cd_key"), "has_market"))
-    subs = _flag(tables.subscriber.select("sbsc_guid_key"), "has_subscriber")
+    subs = _flag(tables.subscriber.select("sbsc_guid_key", F.lit(0).alias("spread")), "has_subscriber")
+    # Unknown subscribers match nothing; a second key deals their rows out over many tasks.
+    spread = F.when(F.col("sbsc_guid_key") == UNKNOWN_KEY, F.pmod(F.hash("ad_evnt_key"), F.lit(4096))).otherwise(0)
     flagged = (
         t.join(airings, ["ad_evnt_key", "stn_key", "ad_evnt_start_dt"], "left")
         .join(orders, ["ord_nbr", "eclipse_regn_nm"], "left")
         .join(customers, "cust_key", "left")
         .join(spots, ["cust_key", "spot_key"], "left")
         .join(markets, "dma_cd_key", "left")
-        .join(subs, "sbsc_guid_key", "left")
+        .withColumn("spread", spread)
+        .join(subs, ["sbsc_guid_key", "spread"], "left")
     )
     missing = {
         "airing": F.col("has_airing").isNull(),
@@ -147,14 +151,14 @@ def multi_market_zips(market: DataFrame, ad_zone: DataFrame, subscriber: DataFra
 def client_tuning_volume(tuning_event: DataFrame) -> DataFrame:
     """Tuning rows per customer, their share, distinct known subscribers and a dense volume rank.
 
-    The rank is computed over the distinct row counts, which are far fewer
-    than customers, and joined back, so no window spans all customers.
+    The counts are computed once and written to the shared checkpoint folder; total and rank come from
+    them. The rank runs over the distinct row counts, which are far fewer than customers.
     """
     per_customer = tuning_event.groupBy("cust_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.when(F.col("sbsc_guid_key") != UNKNOWN_KEY, F.col("sbsc_guid_key"))).alias("subscribers"),
-    )
-    total = tuning_event.agg(F.count(F.lit(1)).alias("total"))
+    ).checkpoint()
+    total = per_customer.agg(F.sum("rows").alias("total"))
     levels = per_customer.select("rows").distinct()
     ranks = levels.withColumn("volume_rank", F.dense_rank().over(Window.orderBy(F.col("rows").desc())).cast("int"))
     return (
@@ -223,7 +227,7 @@ def tuning_sessions(tuning_event: DataFrame, gap_minutes: int = 30) -> DataFrame
     # the per-hour aggregates and the joins back to those aggregates.
     rows = (
         tuning_event.where(F.col(sub) != UNKNOWN_KEY)
-        .withColumn("hour", F.date_trunc("hour", ts))
+        .withColumn("hour", hour_start(ts))
         .repartition(sub, "hour")
         .distinct()
         .select(sub, "ad_evnt_key", ts, "ad_tuning_evnt_end_ts", "hour")
@@ -236,10 +240,10 @@ def tuning_sessions(tuning_event: DataFrame, gap_minutes: int = 30) -> DataFrame
         .select(sub, "hour", F.lag("hour_last").over(by_hour).alias("prev_hour_last"))
     )
     prev = F.coalesce(F.lag(ts).over(in_hour), F.col("prev_hour_last"))
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
+    longest_gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     flagged = (
         rows.join(last_starts, [sub, "hour"], "inner")
-        .withColumn("opens", prev.isNull() | (gap > gap_minutes * 60 * 1_000_000))
+        .withColumn("opens", prev.isNull() | (F.col(ts) - prev > longest_gap))
         .withColumn(
             "open_in_hour",
             F.max(F.when(F.col("opens"), F.col(ts))).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)),

@@ -96,6 +96,10 @@ def advertiser_campaigns(ad_campaign: DataFrame, resolved: DataFrame) -> DataFra
     )
 
 
+#: Parts that one customer's contracts are tested in.
+CONTRACT_PARTS = 16
+
+
 def _candidate_rows(campaigns: DataFrame) -> DataFrame:
     """One row per distinct non-NULL candidate number of each live campaign.
 
@@ -135,12 +139,20 @@ def _contract_matches(oc: DataFrame, campaigns: DataFrame, cols: list[str]) -> D
     The per-row LIKE is evaluated once per distinct pair, not once per order
     row, so a customer holding a large share of the orders costs its
     distinct contracts times its campaigns, however many order rows repeat
-    them.  A NULL contract never matches and is dropped here.
+    them.  Those contracts are dealt into ``CONTRACT_PARTS`` parts that each
+    meet a copy of the campaigns, so one customer's tests run in many tasks.  A NULL contract never matches and is dropped here.
     """
     keys = oc.select("c_nbr", "ctrc_nbr").where(F.col("ctrc_nbr").isNotNull()).distinct()
-    cand = _candidate_rows(campaigns).select("candidate_nbr", "cmpgn_nbr", "cmpgn_nm", *cols)
+    keys = keys.withColumn("part", F.pmod(F.hash("ctrc_nbr"), F.lit(CONTRACT_PARTS)))
+    cand = _candidate_rows(campaigns).select(
+        "candidate_nbr",
+        "cmpgn_nbr",
+        "cmpgn_nm",
+        *cols,
+        F.explode(F.sequence(F.lit(0), F.lit(CONTRACT_PARTS - 1))).alias("c_part"),
+    )
     return (
-        keys.join(cand, keys["c_nbr"] == cand["candidate_nbr"], "inner")
+        keys.join(cand, (keys["c_nbr"] == cand["candidate_nbr"]) & (keys["part"] == cand["c_part"]), "inner")
         .where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr"))
         .select("c_nbr", "ctrc_nbr", *cols)
     )

@@ -1,12 +1,4 @@
-"""Connected identity clusters across the subscriber crosswalk and the household table.
-
-Min-label propagation on DataFrames: every node starts with its own
-subscriber key (or no label for account and household nodes), and each
-round takes the minimum label over a node's neighbours.  The work per round is
-one join and one aggregation over edges, so even a component holding a large
-share of all nodes is spread over every task.  Lineage is cut with
-``checkpoint()`` each round, in the session's shared checkpoint folder.
-"""
+"""Connected identity clusters across the subscriber crosswalk and the household table."""
 
 from __future__ import annotations
 
@@ -14,82 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions import UNKNOWN_KEY
+from exposurekit.operators.graph import connected_components
 
 
-def _node(kind: str, value: F.Column) -> F.Column:
-    return F.concat(F.lit(kind + ":"), value.cast("string"))
+def _node(kind: str, value: str) -> F.Column:
+    return F.concat(F.lit(kind + ":"), F.col(value).cast("string"))
 
 
 def identity_edges(subscriber: DataFrame, household_link: DataFrame) -> DataFrame:
-    """Undirected edges ``(src, dst)`` in both directions, plus each node's starting label."""
-    sub = subscriber.where(F.col("sia_id").isNotNull() & (F.col("sbsc_guid_key") != UNKNOWN_KEY))
-    cur = household_link.where((F.col("curr_flg") == "Y") & (F.col("sbsc_guid_key") != UNKNOWN_KEY))
-    pairs = (
-        sub.select(_node("S", F.col("sbsc_guid_key")).alias("a"), _node("A", F.col("sia_id")).alias("b"))
-        .union(cur.select(_node("A", F.col("sia_id")), _node("S", F.col("sbsc_guid_key"))))
-        .union(
-            cur.where(F.col("blockgraph_id").isNotNull()).select(
-                _node("A", F.col("sia_id")), _node("B", F.col("blockgraph_id"))
-            )
-        )
-        .distinct()
-    )
-    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct()
-
+    """Links ``(a, b)`` between subscriber keys, accounts and household ids.
 
-def _subscriber_nodes(subscriber: DataFrame, household_link: DataFrame) -> DataFrame:
+    Every known subscriber also links to itself, so that one without any account is a cluster of its
+    own. An unknown subscriber links nothing, but its row still joins its account and household.
+    """
+    current = household_link.where(F.col("curr_flg") == "Y")
+    known = F.col("sbsc_guid_key") != UNKNOWN_KEY
+    sub, account, household = _node("S", "sbsc_guid_key"), _node("A", "sia_id"), _node("B", "blockgraph_id")
     keys = subscriber.select("sbsc_guid_key").union(household_link.select("sbsc_guid_key"))
     return (
-        keys.where(F.col("sbsc_guid_key").isNotNull() & (F.col("sbsc_guid_key") != UNKNOWN_KEY))
+        subscriber.where(known).select(sub.alias("a"), account.alias("b"))
+        .union(current.where(known).select(sub, account))
+        .union(current.select(account, household))
+        .union(keys.where(known).select(sub, sub))
+        .where("a IS NOT NULL AND b IS NOT NULL")
         .distinct()
-        .select(_node("S", F.col("sbsc_guid_key")).alias("node"), F.col("sbsc_guid_key").alias("label"))
     )
 
 
-def household_identity_components(
-    subscriber: DataFrame, household_link: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
-    """One row per subscriber key: its component (smallest subscriber key in it) and the component's size.
-
-    Iterates to the fixed point; ``max_rounds`` only guards against a
-    runaway job and raises if reached.
-    """
-    edges = identity_edges(subscriber, household_link).checkpoint()
-    subs = _subscriber_nodes(subscriber, household_link)
-    others = edges.select(F.col("src").alias("node")).distinct().join(subs, "node", "left_anti")
-    labels = subs.union(others.select("node", F.lit(None).cast("bigint").alias("label"))).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
-            .groupBy("src")
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node",
-            F.least("label", "offer").alias("label"),
-            (
-                F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))
-            ).alias("changed"),
-        ).checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(
-        F.count(F.when(F.col("node").startswith("S:"), 1)).alias("subscribers"),
+def household_identity_components(subscriber: DataFrame, household_link: DataFrame) -> DataFrame:
+    """One row per subscriber key: its component (smallest subscriber key in it) and the component's size."""
+    nodes = connected_components(identity_edges(subscriber, household_link), "a", "b")
+    key = F.when(F.col("node").startswith("S:"), F.substring("node", 3, 64).cast("bigint"))
+    clusters = nodes.withColumn("key", key).groupBy("component").agg(
+        F.min("key").alias("smallest"),
+        F.count("key").alias("subscribers"),
         F.count(F.when(F.col("node").startswith("B:"), 1)).alias("households"),
     )
     return (
-        labels.where(F.col("node").startswith("S:"))
-        .join(sizes, "label", "inner")
-        .select(
-            F.substring("node", 3, 64).cast("bigint").alias("sbsc_guid_key"),
-            F.col("label").alias("component"),
-            "subscribers",
-            "households",
-        )
+        nodes.select("component", key.alias("sbsc_guid_key"))
+        .where("sbsc_guid_key IS NOT NULL")
+        .join(clusters, "component")
+        .select("sbsc_guid_key", F.col("smallest").alias("component"), "subscribers", "households")
     )

@@ -94,11 +94,9 @@ def linear_household_ids(subscriber: DataFrame, household_link: DataFrame) -> Da
         .select("sia_id", or_unknown("blockgraph_id").alias("bgid"))
         .distinct()
     )
-    # Partitioned by subscriber before the dedup, so a join on the subscriber key reuses the shuffle.
     return (
         accounts.join(households, "sia_id", "inner")
         .select("sbsc_guid_key", "bgid")
-        .repartition("sbsc_guid_key")
         .distinct()
     )
 

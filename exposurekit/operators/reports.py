@@ -127,46 +127,23 @@ def client_exposure_trend(e: DataFrame) -> DataFrame:
         .groupBy("client_id", "product", "week_start")
         .agg(F.count(F.lit(1)).alias("exposures"))
     )
-    prev = weekly.select(
-        F.col("client_id").alias("p_client"),
-        F.col("product").alias("p_product"),
-        F.date_add("week_start", 7).alias("p_week"),
-        F.col("exposures").alias("prev_exposures"),
+    by_week = Window.partitionBy("client_id", "product").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    before = F.when(follows, F.lag("exposures").over(by_week)).otherwise(0)
+    return weekly.withColumn("prev_exposures", before.cast("bigint")).withColumn(
+        "change", F.col("exposures") - F.col("prev_exposures")
     )
-    joined = weekly.join(
-        prev,
-        weekly["client_id"].eqNullSafe(prev["p_client"])
-        & (weekly["product"] == prev["p_product"])
-        & (weekly["week_start"] == prev["p_week"]),
-        "left",
-    )
-    return joined.select(
-        "client_id",
-        "product",
-        "week_start",
-        "exposures",
-        F.coalesce("prev_exposures", F.lit(0)).cast("bigint").alias("prev_exposures"),
-    ).withColumn("change", F.col("exposures") - F.col("prev_exposures"))
 
 
 def campaign_reach_curve(e: DataFrame) -> DataFrame:
     """New and cumulative households per campaign, product and view date."""
-    viewed = e.withColumn("view_date", utc_date("viewership_start_ts_utc"))
-    days = viewed.select("campaign", "product", "view_date").distinct()
-    first_seen = (
-        _known_households(viewed)
-        .groupBy("campaign", "product", "bgid")
-        .agg(F.min("view_date").alias("view_date"))
+    viewed = e.select("campaign", "product", "bgid", utc_date("viewership_start_ts_utc").alias("view_date")).distinct()
+    by_household = Window.partitionBy("campaign", "product", "bgid").orderBy("view_date")
+    is_new = (F.row_number().over(by_household) == 1) & (F.col("bgid") != UNKNOWN)
+    daily = (
+        viewed.withColumn("is_new", is_new)
         .groupBy("campaign", "product", "view_date")
-        .agg(F.count(F.lit(1)).alias("new_households"))
-    )
-    keys = [
-        days["campaign"].eqNullSafe(first_seen["campaign"]),
-        days["product"] == first_seen["product"],
-        days["view_date"] == first_seen["view_date"],
-    ]
-    daily = days.join(first_seen, keys[0] & keys[1] & keys[2], "left").select(
-        days["campaign"], days["product"], days["view_date"], F.coalesce("new_households", F.lit(0)).alias("new_households")
+        .agg(F.count(F.when(F.col("is_new"), 1)).alias("new_households"))
     )
     w = Window.partitionBy("campaign", "product").orderBy("view_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_households", F.sum("new_households").over(w).cast("bigint")).select(

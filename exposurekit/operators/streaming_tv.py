@@ -131,12 +131,9 @@ def subscriber_home_geo(
     """
     if markets is None or zones is None:
         markets, zones = bounded_broadcasts(home_zip_markets(market), home_zip_zones(ad_zone))
-    # Partitioned by subscriber once: the broadcast joins keep it, so the dedups
-    # below and a later join on the subscriber key need no further shuffle.
     current = (
         subscriber.where(is_current("eff_end_dt"))
         .select("sbsc_guid_key", "zip_key")
-        .repartition("sbsc_guid_key")
         .distinct()
     )
     return (
@@ -185,7 +182,6 @@ def streaming_exposures(
     households = (
         tables.household_link.where(F.col("curr_flg") == "Y")
         .select("sbsc_guid_key", or_unknown("blockgraph_id").alias("bgid"))
-        .repartition("sbsc_guid_key")
         .distinct()
     )
     geo = (

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from exposurekit.operators.store import shared_dir
 from exposurekit.streaming import impressions as stream_jobs
 
-FEED_GLOB = "stream_event.parquet"
+
+
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event table as a stream. Written as a glob, the path may be one file or a folder of parts."""
+    return stream_jobs.event_stream(spark, f"{source_dir}/stream_event.parque[t]")
 
 
 def _run_dir(spark: SparkSession, label: str) -> str:
@@ -23,7 +27,7 @@ def _run_dir(spark: SparkSession, label: str) -> str:
 def ingest_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the feed into a new impressions table and return its rows."""
     run = _run_dir(spark, "ingest")
-    events = stream_jobs.event_stream(spark, source_dir, FEED_GLOB)
+    events = _feed(spark, source_dir)
     q = stream_jobs.start_impression_ingest(events, f"{run}/impressions", f"{run}/checkpoint")
     q.awaitTermination()
     return stream_jobs.read_impressions(spark, f"{run}/impressions")
@@ -32,7 +36,7 @@ def ingest_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the feed into new hourly count tables and return the counts."""
     run = _run_dir(spark, "hourly")
-    events = stream_jobs.event_stream(spark, source_dir, FEED_GLOB)
+    events = _feed(spark, source_dir)
     q = stream_jobs.start_hourly_counts(events, f"{run}/impressions", f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
     return stream_jobs.read_hourly_counts(spark, f"{run}/counts")

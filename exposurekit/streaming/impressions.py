@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from exposurekit.functions import utc_date
+from exposurekit.functions import hour_start, utc_date
 from exposurekit.operators.streaming_tv import is_impression
 from exposurekit.sources.tables import SCHEMAS
 
@@ -29,13 +29,16 @@ EVENT_COLUMNS = [f.name for f in SCHEMAS["stream_event"].fields]
 HOURLY_COLUMNS = ["cmpgn_key", "hour_start", "impressions", "households"]
 
 
-def event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """The ad-server feed as a stream of Parquet files arriving in ``source_dir``."""
+def event_stream(spark: SparkSession, path: str, max_batch_bytes: int = 8 << 30) -> DataFrame:
+    """The ad-server feed as a stream: every Parquet file at ``path``, now and later.
+
+    ``path`` is a folder of part files or a glob. A batch takes files up to ``max_batch_bytes``, and
+    always at least one, so a backlog of many small files is read in few batches.
+    """
     return (
         spark.readStream.schema(SCHEMAS["stream_event"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .option("maxBytesPerTrigger", max_batch_bytes)
+        .parquet(path)
     )
 
 
@@ -118,7 +121,7 @@ def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: s
         .join(F.broadcast(hours), parts, "left_semi")
     )
     counts = stored.groupBy(
-        *parts, "cmpgn_key", F.date_trunc("hour", "evnt_utc_ts").cast("timestamp_ntz").alias("hour_start")
+        *parts, "cmpgn_key", hour_start("evnt_utc_ts").alias("hour_start")
     ).agg(
         F.count_distinct("ad_evnt_key").alias("impressions"),
         F.count_distinct("sbsc_guid_key").alias("households"),

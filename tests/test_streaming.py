@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from exposurekit.plans import streams
 from exposurekit.sources.tables import SCHEMAS
 from exposurekit.streaming import impressions as jobs
 
@@ -60,7 +61,7 @@ def test_hourly_counts_include_late_rows(spark, scratch_dir):
     _feed(spark, root / "made", BATCHES)
     _stage_files(root / "made", root / "feed", _files(root / "made"))
     q = jobs.start_hourly_counts(
-        jobs.event_stream(spark, str(root / "feed"), max_files_per_trigger=1),
+        jobs.event_stream(spark, str(root / "feed"), max_batch_bytes=1),
         str(root / "imps"), str(root / "counts"), str(root / "ckpt"),
     )
     q.awaitTermination()
@@ -84,3 +85,12 @@ def test_hourly_counts_restart_from_checkpoint(spark, scratch_dir):
     jobs.start_hourly_counts(jobs.event_stream(spark, str(feed)), *paths).awaitTermination()
     got = sorted((r.hour_start, r.impressions, r.households) for r in jobs.read_hourly_counts(spark, paths[1]).collect())
     assert got == sorted([(T0, 3, 2), (T0 + dt.timedelta(hours=2), 1, 1), (T0 - dt.timedelta(days=3), 1, 1)])
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, scratch_dir, data_root):
+    events = spark.read.parquet(str(data_root / "sf0.001" / "stream_event.parquet"))
+    events.repartition(5).write.parquet(f"{scratch_dir}/stream_event.parquet")
+    for job in (streams.ingest_impressions, streams.hourly_impressions):
+        parts, single = job(spark, scratch_dir), job(spark, str(data_root / "sf0.001"))
+        assert parts.count() == single.count() > 0
+        assert parts.exceptAll(single).count() == 0
