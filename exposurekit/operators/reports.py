@@ -78,6 +78,33 @@ def cross_platform_overlap(e: DataFrame) -> DataFrame:
     return out.withColumn("total", F.col("linear_only") + F.col("streaming_only") + F.col("both"))
 
 
+def incremental_reach_by_week(e: DataFrame) -> DataFrame:
+    """Households each client reached up to the end of each week: linear, streaming, streaming alone, either.
+
+    A household counts from its first week on each product. It leaves ``incremental_households`` in the
+    week in which linear reaches it too.
+    """
+    week = week_start(utc_date("viewership_start_ts_utc"))
+    known = F.col("bgid") != UNKNOWN
+    per_household = e.groupBy("client_id", "bgid").agg(
+        F.collect_set(week).alias("weeks"),
+        F.min(F.when(known & (F.col("product") == "LINEAR"), week)).alias("linear"),
+        F.min(F.when(known & (F.col("product") == "STREAMING_TV"), week)).alias("streaming"),
+    )
+    rows = per_household.withColumn("week_start", F.explode("weeks"))
+    alone = F.col("linear").isNull() | (F.col("streaming") < F.col("linear"))
+    joins = {
+        "linear_households": F.count(F.when(F.col("week_start") == F.col("linear"), 1)),
+        "streaming_households": F.count(F.when(F.col("week_start") == F.col("streaming"), 1)),
+        "incremental_households": F.count(F.when((F.col("week_start") == F.col("streaming")) & alone, 1))
+        - F.count(F.when((F.col("week_start") == F.col("linear")) & (F.col("streaming") < F.col("linear")), 1)),
+        "total_households": F.count(F.when(F.col("week_start") == F.least("linear", "streaming"), 1)),
+    }
+    weekly = rows.groupBy("client_id", "week_start").agg(*[c.alias(name) for name, c in joins.items()])
+    so_far = Window.partitionBy("client_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select("client_id", "week_start", *[F.sum(name).over(so_far).alias(name) for name in joins])
+
+
 def market_daily_exposures(e: DataFrame) -> DataFrame:
     """Rows, weighted impressions and households per market, product and UTC view date."""
     return (

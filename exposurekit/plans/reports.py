@@ -230,6 +230,10 @@ def frequency_cap_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.frequency_cap_breaches(period_exposures(spark, source_dir))
 
 
+def incremental_reach_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.incremental_reach_by_week(period_exposures(spark, source_dir))
+
+
 def client_exposure_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.client_exposure_trend(period_exposures(spark, source_dir))
 
