@@ -107,6 +107,11 @@ def linear_exposures(tables: Tables, clients: DataFrame, start: dt.date, end: dt
     Columns are ``LINEAR_COLUMNS``; ``cust_key`` is part of the dedup, so rows
     that differ only in it stay apart here and become copies in the extract.
     """
+    return linear_exposure_rows(tables, clients, start, end).select(*LINEAR_COLUMNS).distinct()
+
+
+def linear_exposure_rows(tables: Tables, clients: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``LINEAR_COLUMNS`` and ``ord_nbr`` of the same exposures, before copies are removed."""
     tuning = tables.tuning_event.where(
         F.col("ad_evnt_start_dt").between(F.lit(start), F.lit(end)) & (F.col("sbsc_guid_key") != UNKNOWN_KEY)
     )
@@ -162,4 +167,5 @@ def linear_exposures(tables: Tables, clients: DataFrame, start: dt.date, end: dt
         F.col("ad_evnt_start_ts").alias("viewership_start_ts_utc"),
         "cust_key",
         "impression_contribution",
-    ).distinct()
+        "ord_nbr",
+    )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurekit.operators import audits, campaigns, clients, drops, extract, identity, linear, models, reports
-from exposurekit.operators import sampling, streaming_tv
+from exposurekit.operators import name_matching, planning, sampling, streaming_tv
 from exposurekit.plans.batch import build_exposure_batch, campaign_matches, exposure_parts
 from exposurekit.sources import Tables
 
@@ -273,3 +273,33 @@ def market_household_penetration(spark: SparkSession, source_dir: str) -> DataFr
     geo = streaming_tv.subscriber_home_geo(t.subscriber, t.market, t.ad_zone)
     universe = reports.market_households(t.household_link, geo)
     return reports.market_household_penetration(period_exposures(spark, source_dir), universe)
+
+
+def order_delivery(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Orders that deliver too little or too much: weighted impressions against the plan."""
+    clients_of_orders = conformed(spark, source_dir)
+    return planning.order_delivery_vs_plan(_tables(spark, source_dir), clients_of_orders, period.start, period.end)
+
+
+def lift_controls(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Weighted control groups for measuring each client's advertising lift."""
+    households = planning.household_activity(
+        linear_household_ids(spark, source_dir),
+        subscriber_home_geo(spark, source_dir),
+        _tables(spark, source_dir).tuning_event,
+        period.start,
+        period.end,
+    )
+    return planning.lift_control_groups(period_exposures(spark, source_dir, period), households)
+
+
+def station_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fewest stations for the widest household reach, most useful first."""
+    return planning.station_reach_plan(_tables(spark, source_dir).tuning_event, linear_household_ids(spark, source_dir))
+
+
+def advertiser_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Likely customer numbers for advertisers whose streaming exposures are lost for want of one."""
+    return name_matching.advertiser_match_suggestions(
+        unresolved_advertiser_list(spark, source_dir), _tables(spark, source_dir).ad_customer
+    )

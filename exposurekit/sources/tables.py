@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve exposure source tables and a reader for them.
+"""Declared schemas of the exposure source tables and a reader for them.
 
 Tables are read with their declared schema, never inferred, so a drifted file
 fails loudly instead of silently changing types.  A table is either a Parquet
@@ -86,6 +86,9 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("opportunities", T.ArrayType(_OPPORTUNITY)),
         ]
     ),
+    "order_plan": flat_schema(
+        "ord_nbr bigint, line_nbr bigint, wk_strt_dt date, pln_impr_cnt bigint, pln_bdgt_amt bigint, eff_end_dt date"
+    ),
     "sales_order": flat_schema("ord_nbr bigint, eclipse_regn_nm string, ctrc_nbr string, cust_id bigint"),
     "ad_campaign": T.StructType(
         flat_schema(
