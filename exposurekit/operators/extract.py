@@ -28,6 +28,8 @@ PARTITION_COLUMNS = ["ld_seq_nbr", "process_dt"]
 # Columns stored as text of at most 50 characters.
 BOUNDED_TEXT_COLUMNS = ("campaign", "client_id", "station")
 MAX_TEXT_LENGTH = 50
+# What an exposure is, apart from the load that stored it.
+EXPOSURE_COLUMNS = [c for c in EXTRACT_COLUMNS if c not in (*PARTITION_COLUMNS, "load_ts")]
 
 
 def conform_extract(df: DataFrame) -> DataFrame:
@@ -132,3 +134,29 @@ def extract_load_inventory(extract: DataFrame) -> DataFrame:
         F.max("viewership_start_ts_utc").alias("last_view"),
         F.max("load_ts").alias("load_ts"),
     )
+
+
+def load_differences(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per load and product, how stored rows differ from a fresh computation of the same loads.
+
+    Rows are compared as bags on every column but the process date and load time, NULLs being equal.
+    ``missing`` counts recomputed rows beyond their stored copies, ``surplus`` the reverse.
+    """
+    key = ["ld_seq_nbr", *EXPOSURE_COLUMNS]
+    both = stored.select(*key, F.lit(1).alias("s"), F.lit(0).alias("r")).unionByName(
+        recomputed.select(*key, F.lit(0).alias("s"), F.lit(1).alias("r"))
+    )
+    copies = both.groupBy(*key).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
+    return copies.groupBy("ld_seq_nbr", "product").agg(
+        F.sum("s").alias("stored"),
+        F.sum("r").alias("recomputed"),
+        F.sum(F.greatest(F.col("r") - F.col("s"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("s") - F.col("r"), F.lit(0))).alias("surplus"),
+    )
+
+
+def undelivered_rows(rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``rows`` that equal no delivered exposure, all copies kept; NULLs are equal."""
+    known = delivered.select(*[F.col(c).alias(f"known_{c}") for c in EXPOSURE_COLUMNS]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in EXPOSURE_COLUMNS]
+    return rows.join(known, same, "left_anti")

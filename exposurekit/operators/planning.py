@@ -103,11 +103,10 @@ def lift_control_groups(exposures: DataFrame, households: DataFrame) -> DataFram
 def station_reach_plan(tuning_event: DataFrame, household_ids: DataFrame, at_once: int = 12) -> DataFrame:
     """Stations in the order in which each adds the most households not reached before.
 
-    Households collapse to counts per set of stations. A station's gain can only fall as others are
-    chosen, so its last known gain bounds it from above. One job counts the open households of the
-    ``at_once`` most promising stations by which of them reach each household; steps are taken from
-    these counts until a station outside could do better. The driver holds one number per station and
-    at most ``2 ** at_once`` counts.
+    Households collapse to counts per set of stations. Each pass counts what every station would still
+    add, then counts the open households of the ``at_once`` best by which of them reach each household.
+    Steps are taken from these counts until a station outside could do better. The driver holds one
+    number per station and at most ``2 ** at_once`` counts.
     """
     viewers = tuning_event.where((F.col("sbsc_guid_key") != UNKNOWN_KEY) & F.col("stn_key").isNotNull())
     reach = (
@@ -120,29 +119,32 @@ def station_reach_plan(tuning_event: DataFrame, household_ids: DataFrame, at_onc
         .agg(F.count(F.lit(1)).alias("households"))
         .checkpoint()
     )
-    per_station = reach.select(F.explode("stations").alias("stn_key"), "households").groupBy("stn_key")
-    totals = {row[0]: row[1] for row in per_station.agg(F.sum("households")).collect()}
-    gains = dict(totals)
+    totals: dict[int, int] = {}
+    steps: list[tuple[int, int]] = []
+    while True:
+        taken = F.array(*[F.lit(station) for station, _ in steps]).cast("array<bigint>")
+        left = reach.where(~F.arrays_overlap("stations", taken))
+        per_station = left.select(F.explode("stations").alias("stn_key"), "households").groupBy("stn_key")
+        gains = {row[0]: row[1] for row in per_station.agg(F.sum("households")).collect()}
+        if not gains:
+            break
+        totals = totals or dict(gains)
 
-    def rank(station: int) -> tuple[int, int]:
-        return -gains[station], station
+        def rank(station: int) -> tuple[int, int]:
+            return -gains[station], station
 
-    steps: list[tuple[int, int]] = []
-    while any(gains.values()):
         order = sorted(gains, key=rank)
         best, others = order[:at_once], order[at_once:]
-        taken = F.array(*[F.lit(station) for station, _ in steps]).cast("array<bigint>")
         reached_by = sum((F.array_contains("stations", s).cast("int") * (1 << i) for i, s in enumerate(best)), F.lit(0))
-        open_households = reach.where(~F.arrays_overlap("stations", taken)).groupBy(reached_by.alias("by"))
-        counts = [(row[0], row[1]) for row in open_households.agg(F.sum("households")).collect()]
+        counts = [(r[0], r[1]) for r in left.groupBy(reached_by.alias("by")).agg(F.sum("households")).collect()]
         while True:
-            for i, station in enumerate(best):
-                gains[station] = sum(n for by, n in counts if by >> i & 1)
             top = min(best, key=rank)
             if not gains[top] or (others and rank(others[0]) < rank(top)):
                 break
             steps.append((top, gains[top]))
             counts = [(by, n) for by, n in counts if not by >> best.index(top) & 1]
+            for i, station in enumerate(best):
+                gains[station] = sum(n for by, n in counts if by >> i & 1)
 
     everyone, reached, rows = sum(n for _, n in steps), 0, []
     for step, (station, new) in enumerate(steps, 1):

@@ -204,6 +204,16 @@ def replace_load(spark: SparkSession, table: str, batch: DataFrame, load_seq: in
     store.remove_staged(spark, path)
 
 
+def backfill_load(spark: SparkSession, table: str, batch: DataFrame, load_seq: int) -> None:
+    """Store, as one load, the rows of ``batch`` that no other stored load delivered.
+
+    Rows an earlier run stored under the same load number don't count as delivered, so a rerun gives
+    the same table. Other loads stay as they are, and nothing is purged.
+    """
+    others = store.read_extract(spark, table).where(F.col("ld_seq_nbr") != int(load_seq))
+    replace_load(spark, table, extract.undelivered_rows(batch, others), load_seq)
+
+
 def purge_history(spark: SparkSession, table: str, expired_dates: Iterable[dt.date]) -> int:
     """Drop the stored partitions of expired process dates; returns how many were named."""
     return store.drop_process_dates(spark, table, expired_dates)

@@ -138,3 +138,24 @@ def test_rerun_after_a_stop_during_append_holds_one_copy(spark, table, tables):
     got = store.read_extract(spark, table)
     assert _bag(got.where("ld_seq_nbr = 7")) == _bag(batch)
     assert got.where("ld_seq_nbr = 1").count() == 1
+
+
+def test_differences_count_copies_of_each_load(spark):
+    day = dt.date(2026, 12, 2)
+    stored = _rows(spark, [(1, day, 0), (1, day, 0), (1, day, 1), (2, day, 7)])
+    fresh = _rows(spark, [(1, RUN.date(), 0), (1, RUN.date(), 2), (1, RUN.date(), 2), (3, day, 7)])
+    got = {r.ld_seq_nbr: tuple(r)[1:] for r in extract.load_differences(stored, fresh).collect()}
+    assert got == {1: ("LINEAR", 3, 3, 2, 2), 2: ("LINEAR", 1, 0, 0, 1), 3: ("LINEAR", 0, 1, 1, 0)}
+
+
+def test_backfill_stores_only_undelivered_rows_and_reruns_alike(spark, table):
+    day = dt.date(2026, 12, 2)
+    store.create_extract_table(spark, table)
+    store.append_rows(table, _rows(spark, [(1, day, 0), (2, day, 1)]))
+    before = _bag(store.read_extract(spark, table))
+    batch = _rows(spark, [(6, RUN.date(), c) for c in (0, 0, 1, 2, 2, 3)])
+    for _ in range(2):
+        loads.backfill_load(spark, table, batch, 6)
+        now = store.read_extract(spark, table)
+        assert _bag(now.where("ld_seq_nbr <> 6")) == before
+        assert sorted(r.campaign for r in now.where("ld_seq_nbr = 6").collect()) == ["C2", "C2", "C3"]
