@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What a candidate looks like: at least 16 characters that keys and tokens are made of.
-CANDIDATE = "[A-Za-z0-9+/_=.-]{16,}"
+#: What a candidate looks like: at least 16 characters that keys and tokens are made of. An equals sign
+#: before 16 others ends a name, so that in ``access_token=...`` the value stands alone.
+CANDIDATE = "(?:(?!=[A-Za-z0-9+/_.-]{16})[A-Za-z0-9+/_=.-]){16,}"
 #: Words that often stand before a secret.
 SECRET_WORDS = "api auth bearer credential key passwd password private pwd secret token".split()
 #: Frequent parts of identifiers and prose, which random strings rarely hold.
@@ -36,8 +37,9 @@ def _share(text: Column, pattern: str) -> Column:
 def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per candidate: ``doc_id``, ``word`` (its place among the words), ``candidate``, and features.
 
-    A candidate holds a digit, and is the first match of ``CANDIDATE`` in its word. Null and empty texts
-    have none. Repeated rows each yield their candidates.
+    A candidate is any match of ``CANDIDATE`` that holds a digit; a word can have several. What stands
+    before it is judged over two words, where an earlier match in the same word ends one. Null and empty
+    texts have none. Repeated rows each yield their candidates.
     """
     text = documents[text_col].cast("string")
     rows = documents.select(documents[id_col].alias("doc_id"), text.alias("text")).where(text.rlike(CANDIDATE))
@@ -53,7 +55,7 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                         F.struct(
                             i.cast("bigint").alias("word"),
                             w.alias("text"),
-                            F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias("before"),
+                            F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))).alias("before"),
                         ),
                     ),
                 ),
@@ -61,11 +63,38 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             )
         ).alias("found"),
     ).select("doc_id", "found.*")
-    candidate = F.regexp_extract("text", CANDIDATE, 0)
-    before = F.lower(F.concat_ws(" ", "before", F.regexp_extract("text", f"^(.*?){CANDIDATE}", 1)))
-    named = near.select("doc_id", "word", candidate.alias("candidate"), before.alias("before"))
+    matches = near.select(
+        "doc_id",
+        "word",
+        "before",
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("matches"),
+        F.split("text", CANDIDATE).alias("gaps"),
+    ).withColumn("earlier", F.concat("before", F.zip_with("gaps", "matches", lambda gap, match: F.concat(gap, match))))
+    place = F.size("before")
+    named = matches.select(
+        "doc_id",
+        "word",
+        F.explode(
+            F.filter(
+                F.transform(
+                    "matches",
+                    lambda match, i: F.struct(
+                        match.alias("candidate"),
+                        F.lower(
+                            F.concat_ws(
+                                " ",
+                                F.slice("earlier", F.greatest(place + i - 1, F.lit(1)), F.least(place + i, F.lit(2))),
+                                F.get("gaps", i),
+                            )
+                        ).alias("before"),
+                    ),
+                ),
+                lambda found: found["candidate"].rlike("[0-9]"),
+            )
+        ).alias("found"),
+    ).select("doc_id", "word", "found.*")
     c = F.col("candidate")
-    return named.where(c.rlike("[0-9]")).select(
+    return named.select(
         "doc_id",
         "word",
         "candidate",

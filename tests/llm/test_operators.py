@@ -289,3 +289,21 @@ def test_forest_drops_false_secrets(spark, nothing):
     assert len(found) == 200
     assert all(r.is_secret == (r.doc_id % 2 == 1) for r in found)
     assert scan_secrets(nothing, learn_secrets(labelled)).count() == 0
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # The keys are made up for the test.
+    one, two = "0123456789abcdef" * 2 + "01234567", "fedcba9876543210" * 2 + "76543210"
+    texts = [
+        f'{{"github_access_token":"{one}","next_page_of_results":"{two}"}}',
+        f"user,{one},{two}",
+        f"see https://files.example.org/download?access_token={one}&v=1",
+        "password=hunter22xyz now",
+        "a" * 300_000 + "1",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = find_candidates(table).orderBy("doc_id", "candidate").collect()
+    assert [(r.doc_id, r.word, r.candidate) for r in found] == [
+        (0, 0, one), (0, 0, two), (1, 0, one), (1, 0, two), (2, 1, one), (3, 0, "password=hunter22xyz"), (4, 0, texts[4])
+    ]
+    assert [r.secret_word for r in found[:5]] == [1, 0, 0, 0, 1]
