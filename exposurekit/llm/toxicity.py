@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small transducers read the words of a clause: one finds insults, by whole words and by word stems with
-learned weights; the others find threats, second-person targets, negation and reported speech. Their
-composition yields the clause's kind and insults. A document's score joins its matched clauses, never
-isolated words: how much a negated, reported or aimed insult counts is fitted on labelled rows.
+Small transducers read the words of a clause in order: one finds threats, one tells which words are
+negated or reported, one whether the clause is aimed at someone. Their composition says what each insult,
+and each threat followed by its target, counts. Insults are whole words and word stems with learned
+weights; the weight of a threat is learned too. A document's score joins these matches: how much a
+negated, reported or aimed one counts is fitted on labelled rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,68 +28,123 @@ STEM = 5
 _WORDS = re.compile(r"[^\W\d_]+")
 _CLAUSES = re.compile(r"[.!?;:,\n|]+")
 
-#: Words that open each context, in English, German, French and Spanish.
+#: Words that the transducers react to, in English, German, French and Spanish. An ``object`` is a target
+#: that can stand before the threat, as in "ich werde dich schlagen"; a ``joint`` starts another thought.
 CONTEXT = {
-    "negated": "not never no isn't aren't nicht kein keine nie ne pas jamais nunca".split(),
+    "negated": "not never no nicht kein keine keinen nie ne pas jamais nunca".split(),
     "reported": "said says wrote claimed called sagte sagt schrieb nannte dit disait dijo dice llamó".split(),
-    "threat": "kill hurt destroy beat töten schlagen tuer frapper matar golpear".split(),
-    "target": "you your yourself du dich ihr euch tu toi vous tú usted ustedes".split(),
+    "contrast": "but aber sondern mais pero sino".split(),
+    "threat": "kill hurt destroy beat töten töte schlagen schlage tuer frapper matar golpear".split(),
+    "target": "you your yourself du ihr tu toi vous tú usted ustedes".split(),
+    "object": "dich dir euch te".split(),
+    "joint": "if when because wenn weil si quand cuando porque".split(),
 }
+_SYMBOLS = {word: symbol for symbol, words in CONTEXT.items() for word in words}
+_THREATS = frozenset(CONTEXT["threat"])
+
+#: Next state by state and symbol. ``None`` stands for all other symbols; without it they keep the state.
+SCOPE = {("stated", "negated"): "doubted", ("stated", "reported"): "doubted", ("doubted", "contrast"): "stated"}
+THREAT = {
+    ("idle", "threat"): "verb",
+    ("idle", "object"): "object",
+    ("verb", "target"): "threatened",
+    ("verb", "object"): "threatened",
+    ("verb", "joint"): "idle",
+    ("object", "threat"): "threatened",
+    ("object", "joint"): "idle",
+    ("threatened", "threat"): "verb",
+    ("threatened", "object"): "object",
+    ("threatened", None): "idle",
+}
+AIM = {("open", "target"): "aimed", ("open", "object"): "aimed"}
+_START = ("stated", "idle", "open")
+
+
+def composed(*transducers: dict) -> dict[tuple[tuple[str, ...], str | None], tuple[str, ...]]:
+    """One transducer whose states join those of all ``transducers``, which read the same symbols."""
+    states = [sorted({state for state, _ in t} | set(t.values())) for t in transducers]
+    return {
+        (state, symbol): tuple(
+            t.get((part, symbol), t.get((part, None), part)) for t, part in zip(transducers, state, strict=True)
+        )
+        for state in product(*states)
+        for symbol in [*CONTEXT, None]
+    }
+
+
+_STEPS = composed(SCOPE, THREAT, AIM)
+
+
+def plain(text: str | None) -> str:
+    """Lower case, with "isn't" as "is not"."""
+    return (text or "").lower().replace("n't", " not").replace("n’t", " not")
 
 
 @dataclass(frozen=True)
 class ClauseGrammar:
     """Insult weights by word and by stem (with a trailing ``*``), and what each clause kind counts.
 
-    ``scale`` is the evidence at which a document's score reaches ``AT_SCALE``.
+    ``threat`` is the weight of a threat at someone. ``scale`` is the evidence at which a document's score
+    reaches ``AT_SCALE``.
     """
 
     insults: dict[str, float]
     counts: dict[str, float] = field(default_factory=dict)
     scale: float = 0.1
+    threat: float = 0.9
 
     def _insult(self, word: str) -> float:
         return max(self.insults.get(word, 0.0), self.insults.get(word[:STEM] + "*", 0.0))
 
-    def clauses(self, text: str) -> Iterator[tuple[str, dict[str, float]]]:
-        """Kind and insults of every clause that holds an insult."""
+    def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
+        """Kind, word and weight of every insult, and of every threat at someone, by its verb."""
         for clause in _CLAUSES.split(text):
             words = _WORDS.findall(clause)
-            if insults := {w: weight for w in words if (weight := self._insult(w))}:
-                state = {kind for kind, opened in _CONTEXT_SETS.items() if not opened.isdisjoint(words)}
-                qualified = state & {"negated", "reported"}
-                yield "qualified" if qualified else "aimed" if state else "plain", insults
+            insults = {w: weight for w in words if (weight := self._insult(w))}
+            if not insults and _THREATS.isdisjoint(words):
+                continue
+            state, verb, found = _START, "", []
+            for word in words:
+                symbol = _SYMBOLS.get(word)
+                state = _STEPS[state, symbol]
+                verb = word if symbol == "threat" else verb
+                if state[1] == "threatened":
+                    found.append((state[0], verb, self.threat))
+                if word in insults:
+                    found.append((state[0], word, insults[word]))
+            for scope, word, weight in found:
+                yield "qualified" if scope == "doubted" else "aimed" if state[2] == "aimed" else "plain", word, weight
 
     def evidence(self, text: str | None) -> dict[str, float]:
-        """Evidence per clause kind: distinct insults, weighed against the length of the text."""
-        text = (text or "").lower()
+        """Evidence per kind: distinct insults and threats, weighed against the length of the text."""
+        text = plain(text)
         words = _WORDS.findall(text)
         patterns = set(words)
         patterns |= {w[:STEM] + "*" for w in patterns}
         found = dict.fromkeys(KINDS, 0.0)
-        if self.insults.keys().isdisjoint(patterns):
+        if self.insults.keys().isdisjoint(patterns) and _THREATS.isdisjoint(patterns):
             return found
         strongest: dict[str, str] = {}
         weights: dict[str, float] = {}
-        for kind, insults in self.clauses(text):
-            weights |= insults
-            for word in insults:
-                strongest[word] = max(kind, strongest.get(word, kind), key=KINDS.index)
+        for kind, word, weight in self.matches(text):
+            weights[word] = max(weight, weights.get(word, weight))
+            strongest[word] = max(kind, strongest.get(word, kind), key=KINDS.index)
         for word, kind in strongest.items():
             found[kind] -= math.log(1 - weights[word]) / math.sqrt(len(words) + 50)
         return found
 
     def score(self, text: str | None) -> float:
-        """Chance that ``text`` is toxic, from its matched clauses."""
+        """Chance that ``text`` is toxic, from its matches."""
         total = sum(self.counts.get(kind, 1.0) * e for kind, e in self.evidence(text).items())
         return 1 - (1 - AT_SCALE) ** (total / self.scale)
 
 
-#: Kinds of clauses, from the weakest to the strongest: negated or reported, plain, aimed at someone.
+#: Kinds of matches, from the weakest to the strongest: negated or reported, plain, aimed at someone.
 KINDS = ["qualified", "plain", "aimed"]
 #: Score of a document whose evidence equals the scale.
 AT_SCALE = 0.3
-_CONTEXT_SETS = {kind: frozenset(words) for kind, words in CONTEXT.items()}
+#: Counts documents with a threat among the patterns; no word looks like it.
+_THREAT_PATTERN = "!"
 
 
 def lower_bound(hits: F.Column, total: F.Column, z: float = 3.0) -> F.Column:
@@ -110,7 +167,8 @@ def learn_grammar(
     """Fit a grammar on at most ``max_documents`` labelled rows, taken by the hash of their id.
 
     A word or stem is an insult if the share of toxic documents among those that use it is at least
-    ``least_weight`` with confidence. Rows without a label are ignored.
+    ``least_weight`` with confidence. A threat weighs as much as the share of toxic documents among those
+    that threaten someone, where its default weight counts as two documents. Rows without a label are ignored.
     """
     chosen = (
         labels.where(labels[label_col].isNotNull())
@@ -122,13 +180,19 @@ def learn_grammar(
     rows = text_rows(documents, id_col, text_col).join(F.broadcast(chosen), "doc_id")
     # A quarter of the sample calibrates scores, on documents that no insult was learned from.
     kept_back = F.xxhash64("doc_id") % 4 == 0
+    threats = ClauseGrammar({})
+    is_threat = F.col("pattern") == _THREAT_PATTERN
+    threat_weight = (F.col("toxic") + 2 * threats.threat) / (F.col("total") + 2)
 
     def used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 8 << 20):
             seen = [Counter(), Counter()]
             for text, label in zip(piece.column("text").to_pylist(), piece.column("label").to_pylist()):
-                words = set(_WORDS.findall((text or "").lower()))
+                text = plain(text)
+                words = set(_WORDS.findall(text))
                 seen[label > 0].update(words | {w[:STEM] + "*" for w in words if len(w) > STEM})
+                if not _THREATS.isdisjoint(words) and any(kind == "aimed" for kind, *_ in threats.matches(text)):
+                    seen[label > 0][_THREAT_PATTERN] += 1
             both = list(seen[0] | seen[1])
             yield record_batch(
                 pattern=pa.array(both, pa.string()),
@@ -141,13 +205,18 @@ def learn_grammar(
         .mapInArrow(used, "pattern string, toxic bigint, total bigint")
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where("toxic >= 3")
-        .select("pattern", lower_bound(F.col("toxic"), F.col("total")).alias("weight"))
-        .where(F.col("weight") >= least_weight)
-        .orderBy(F.desc("weight"), "pattern")
-        .limit(max_insults)
+        .where(is_threat | (F.col("toxic") >= 3))
+        .select(
+            "pattern",
+            F.when(is_threat, threat_weight).otherwise(lower_bound(F.col("toxic"), F.col("total"))).alias("weight"),
+        )
+        .where(is_threat | (F.col("weight") >= least_weight))
+        .orderBy(is_threat.desc(), F.desc("weight"), "pattern")
+        .limit(max_insults + 1)
     )
-    grammar = ClauseGrammar({row["pattern"]: row["weight"] for row in patterns.collect()})
+    insults = {row["pattern"]: row["weight"] for row in patterns.collect()}
+    threat = insults.pop(_THREAT_PATTERN, threats.threat)
+    grammar = ClauseGrammar(dict(list(insults.items())[:max_insults]), threat=threat)
 
     def weighed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 8 << 20):
@@ -179,13 +248,13 @@ def calibrated(grammar: ClauseGrammar, judged: np.ndarray) -> ClauseGrammar:
             at = int(quality.argmax())
             scale = (total[order][at] + following[at]) / 2
             best = (quality[at], dict(zip(KINDS, (qualified, 1.0, aimed), strict=True)), float(scale))
-    return ClauseGrammar(grammar.insults, best[1], best[2])
+    return ClauseGrammar(grammar.insults, best[1], best[2], grammar.threat)
 
 
 def score_toxicity(
     documents: DataFrame, grammar: ClauseGrammar, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(doc_id, score)`` for every row: 0 for a null text or one without a matched clause, at most 1."""
+    """``(doc_id, score)`` for every row: 0 for a null text or one without a match, at most 1."""
     rows = text_rows(documents, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 

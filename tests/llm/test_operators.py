@@ -25,7 +25,7 @@ from exposurekit.llm.secrets import find_candidates, learn_secrets, scan_secrets
 from exposurekit.llm.simhash import linked, near_duplicate_groups
 from exposurekit.llm.substring_dedup import remove_repeated_passages
 from exposurekit.llm.token_files import read_token_files, write_token_files
-from exposurekit.llm.toxicity import learn_grammar, score_toxicity
+from exposurekit.llm.toxicity import ClauseGrammar, learn_grammar, score_toxicity
 
 WORDS = ["a", "b", "cc", "é", "dd"]
 
@@ -274,6 +274,36 @@ def test_toxic_clauses_raise_the_score(spark, nothing):
     assert score_toxicity(nothing, learn_grammar(table, judged.where("false"))).count() == 0
 
 
+def test_clauses_are_read_in_order():
+    # The insult is a made-up word, and all sentences are made up for the test.
+    grammar = ClauseGrammar({"grobnik": 0.9})
+    kinds = {
+        "I will kill you": ["aimed"],
+        "ich werde dich töten": ["aimed"],
+        "I will not kill you": ["qualified"],
+        "you kill time": [],
+        "it may hurt if you fall": [],
+        "you grobnik are not welcome": ["aimed"],
+        "he isn't a grobnik": ["qualified"],
+        "not clever but a grobnik": ["plain"],
+        "the grobnik said so": ["plain"],
+        "he said the grobnik left": ["qualified"],
+        "kill the grobnik": ["plain"],
+    }
+    for text, expected in kinds.items():
+        assert [kind for kind, e in grammar.evidence(text).items() if e] == expected, text
+    assert grammar.score("I will kill you") >= 0.3
+
+
+def test_weight_of_threats_is_learned(spark):
+    # All sentences are made up for the test.
+    rows = [(i, "I will kill you" if i % 2 else "we walk home", i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    harmful = learn_grammar(table, table)
+    harmless = learn_grammar(table, table.withColumn("toxic", 1 - F.col("toxic")))
+    assert harmful.threat > 0.9 > 0.2 > harmless.threat
+
+
 def test_forest_drops_false_secrets(spark, nothing):
     # Keys and paths are random text made for the test.
     rng = random.Random(8)
