@@ -34,16 +34,28 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
             begin = end
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows in one batch. Offsets of 64 bits keep columns over 2 GiB in one piece."""
+    wide = {pa.binary(): pa.large_binary(), pa.string(): pa.large_string()}
+    table = pa.Table.from_batches(batches)
+    table = table.cast(pa.schema([field.with_type(wide.get(field.type, field.type)) for field in table.schema]))
+    (whole,) = table.combine_chunks().to_batches()
+    return whole
+
+
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, min_rows: int
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int, min_bytes: int = 256 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Join batches sorted by ``key`` into pieces of at least ``min_rows`` that split no group."""
+    """Join batches sorted by ``key`` into pieces that split no group.
+
+    A piece ends with the first group that brings it to ``min_rows`` or ``min_bytes``.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < min_rows:
+        if sum(b.num_rows for b in held) < min_rows and sum(b.nbytes for b in held) < min_bytes:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         last = int(np.searchsorted(keys, keys[-1]))
@@ -51,10 +63,10 @@ def whole_groups(
             continue
         held[-1] = batch.slice(0, last)
         if whole := [b for b in held if b.num_rows]:
-            yield pa.Table.from_batches(whole).combine_chunks().to_batches()[0]
+            yield _joined(whole)
         held = [batch.slice(last)]
     if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        yield _joined(held)
 
 
 def record_batch(**columns) -> pa.RecordBatch:

@@ -12,10 +12,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from exposurekit.llm.batches import whole_groups
 from exposurekit.llm.byte_dedup import RunLengthIndex, remove_repeated_bytes
 from exposurekit.llm.decontamination import benchmark_hits
 from exposurekit.llm.exact_dedup import grace_groups, with_copy_groups
@@ -100,6 +102,21 @@ def test_rows_without_or_with_repeated_ids_keep_their_own_text(spark):
     assert found == [("1", 0, "other"), ("1", 0, text), ("2", 30, ""), ("None", 0, "lone words")]
 
 
+def test_groups_over_two_gigabytes_stay_whole():
+    size = 1100 << 20
+    passage = pa.Array.from_buffers(
+        pa.binary(), 1, [None, pa.py_buffer(np.array([0, size], np.int32)), pa.py_buffer(np.zeros(size, np.uint8))]
+    )
+    batches = [pa.RecordBatch.from_arrays([pa.array([7]), passage], ["anchor", "passage"])] * 2
+    assert [group.num_rows for group in whole_groups(batches, "anchor", 1)] == [2]
+
+
+def test_groups_close_by_bytes():
+    batches = [pa.RecordBatch.from_pydict({"anchor": [i, i + 1], "passage": [b"x" * 100] * 2}) for i in range(4)]
+    groups = [g.column("anchor").to_pylist() for g in whole_groups(batches, "anchor", 1000, min_bytes=200)]
+    assert groups == [[0], [1, 1], [2, 2], [3, 3], [4]]
+
+
 def test_index_streams_longest_matches():
     rng = random.Random(1)
     for _ in range(200):
