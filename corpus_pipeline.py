@@ -20,32 +20,50 @@ from exposurekit.llm.queries import tokenizer_file
 from exposurekit.llm.simhash import near_duplicate_groups
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+#: Tells rows apart, as ids can be missing or occur twice.
+KEY = "_row_key"
+
+
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``KEY`` per row, written to the shared folder so that every read sees the same keys."""
+    path = f"{spark.sparkContext.getCheckpointDir()}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose key is not among the ids of ``rejected``, without their keys."""
+    return keyed.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
-    found = predict_languages(docs, learn_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    keyed = _with_keys(spark, docs)
+    found = predict_languages(keyed, learn_languages(keyed), id_col=KEY)
+    return _without(keyed, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return with_copy_groups(docs).where("kept").select(docs.columns)
+    """Keep one document of each group of identical texts, also where ids are missing or equal."""
+    return with_copy_groups(docs).where("kept").dropDuplicates(["text_sha256"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
-    groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Keep the document with the smallest id of each SimHash group; rows without an id come last."""
+    keyed = _with_keys(spark, docs)
+    groups = near_duplicate_groups(keyed, id_col=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    members = keyed.select(KEY, "doc_id").join(groups, KEY)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", KEY)
+    first = members.groupBy("component_id").agg(F.min(order)[KEY].alias("first"))
+    others = members.join(first, "component_id").where(F.col(KEY) != F.col("first"))
+    return _without(keyed, others.select(F.col(KEY).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, benchmark_hits(docs, benchmark).where("contaminated"))
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, benchmark_hits(keyed, benchmark, id_col=KEY).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
