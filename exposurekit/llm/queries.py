@@ -14,6 +14,7 @@ from exposurekit.llm.exact_dedup import with_copy_groups
 from exposurekit.llm.language_id import learn_languages, predict_languages
 from exposurekit.llm.packing import pack_documents
 from exposurekit.llm.simhash import near_duplicate_groups
+from exposurekit.llm.source_divergence import source_divergence
 from exposurekit.llm.substring_dedup import remove_repeated_passages
 from exposurekit.llm.token_files import read_token_files, write_token_files
 from exposurekit.llm.toxicity import learn_grammar, score_toxicity
@@ -109,3 +110,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in word use, and the terms that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"))
