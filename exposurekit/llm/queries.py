@@ -16,7 +16,9 @@ from exposurekit.llm.packing import pack_documents
 from exposurekit.llm.simhash import near_duplicate_groups
 from exposurekit.llm.source_divergence import source_divergence
 from exposurekit.llm.substring_dedup import remove_repeated_passages
+from exposurekit.llm.token_alignment import align_tokens, count_links
 from exposurekit.llm.token_files import read_token_files, write_token_files
+from exposurekit.llm.tokenizing import read_definition
 from exposurekit.llm.toxicity import learn_grammar, score_toxicity
 
 
@@ -115,3 +117,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in word use, and the terms that set each apart."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a byte-level and a sentencepiece tokenizer cut each document alike, and how usual its token pairs are."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    definition = read_definition(tokenizer_file("byte_bpe_50k.json"))
+    aligned = align_tokens(_table(spark, folder, "documents"), definition, model)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
