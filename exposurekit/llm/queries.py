@@ -12,6 +12,7 @@ from exposurekit.llm.byte_dedup import remove_repeated_bytes
 from exposurekit.llm.decontamination import benchmark_hits
 from exposurekit.llm.exact_dedup import with_copy_groups
 from exposurekit.llm.language_id import learn_languages, predict_languages
+from exposurekit.llm.ngram_join import similar_texts
 from exposurekit.llm.packing import pack_documents
 from exposurekit.llm.simhash import near_duplicate_groups
 from exposurekit.llm.source_divergence import source_divergence
@@ -130,3 +131,9 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    found = similar_texts(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id", "n_links")

@@ -59,7 +59,7 @@ def fingerprints(
     return rows.mapInArrow(hashed, f"doc_id {id_type}, fingerprint bigint")
 
 
-def _hook(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def join_trees(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the trees that the links ``a - b`` join; each root is the smallest entry of its tree."""
     while len(a):
         x, y = label[a], label[b]
@@ -112,7 +112,7 @@ def linked(values: np.ndarray, group: np.ndarray, radius: int, pairs_at_once: in
         for i in range(0, len(row), 1 << 14):
             bits = np.unpackbits((~over[i : i + (1 << 14)]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             pair, other = np.nonzero(bits)
-            label = _hook(label, row[i + pair], word_start[at[i + pair]] + other)
+            label = join_trees(label, row[i + pair], word_start[at[i + pair]] + other)
         begin = stop
     return label
 
