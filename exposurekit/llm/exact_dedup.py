@@ -13,7 +13,7 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.llm.batches import record_batch, slices
@@ -23,11 +23,15 @@ TABLE_BYTES = 48 << 20
 _FAN_OUT = 16
 _ENTRY_BYTES = 200
 
-Row = tuple[bytes, bytes, object, int]
+#: Digest and bytes of a text, the id and the other columns of its last row, and its number of rows.
+Row = tuple[bytes, bytes, object, object, int]
 
 
-def _later(a, b):
-    return b if a is None or (b is not None and b > a) else a
+def _merge(entry: list, last, rest, size: int) -> None:
+    """Add rows of the same text to ``entry``: digest, last id, its other columns, number of rows."""
+    if entry[1] is None or (last is not None and last > entry[1]):
+        entry[1], entry[2] = last, rest
+    entry[3] += size
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
@@ -36,26 +40,26 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 
 def grace_groups(rows: Iterable[Row], table_bytes: int = TABLE_BYTES, depth: int = 0) -> Iterator[Row]:
-    """Merge ``(digest, text, last id, size)`` rows of equal texts, in bounded memory.
+    """Merge rows of equal texts, in bounded memory.
 
     A Python dict serves as the open-addressing table: it probes by hash and compares whole texts.
     """
     table: dict[bytes, list] = {}
     spills: list = []
     room = table_bytes
-    for digest, text, last, size in rows:
+    for digest, text, last, rest, size in rows:
         entry = table.get(text)
         if entry is not None:
-            entry[1], entry[2] = _later(entry[1], last), entry[2] + size
+            _merge(entry, last, rest, size)
         elif room > 0:
-            table[text] = [digest, last, size]
+            table[text] = [digest, last, rest, size]
             room -= len(text) + _ENTRY_BYTES
         else:
             spills = spills or [tempfile.TemporaryFile() for _ in range(_FAN_OUT)]
             digit = digest[depth // 2 % len(digest)] >> (4 * (depth % 2)) & 15
-            pickle.dump((digest, text, last, size), spills[digit])
-    for text, (digest, last, size) in table.items():
-        yield digest, text, last, size
+            pickle.dump((digest, text, last, rest, size), spills[digit])
+    for text, (digest, last, rest, size) in table.items():
+        yield digest, text, last, rest, size
     table.clear()
     for spill in spills:
         spill.seek(0)
@@ -71,93 +75,112 @@ def _reread(spill) -> Iterator[Row]:
             return
 
 
-def _local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse copies inside one partition, one table at a time."""
+def _local_groups(rows: Iterable[Row]) -> Iterator[Row]:
+    """Collapse copies that lie near each other, one small table at a time."""
     table: dict[bytes, list] = {}
     held = 0
+    for digest, text, last, rest, size in rows:
+        entry = table.get(text)
+        if entry is None:
+            table[text] = [digest, last, rest, size]
+            held += len(text) + _ENTRY_BYTES
+        else:
+            _merge(entry, last, rest, size)
+        if held > TABLE_BYTES // 4:
+            yield from ((e[0], text, *e[1:]) for text, e in table.items())
+            table.clear()
+            held = 0
+    yield from ((e[0], text, *e[1:]) for text, e in table.items())
 
-    def flush() -> pa.RecordBatch:
-        return record_batch(
-            digest=pa.array([e[0] for e in table.values()], pa.binary()),
-            text=pa.array(list(table), pa.binary()),
-            last=pa.array([e[1] for e in table.values()], id_type),
-            size=pa.array([e[2] for e in table.values()], pa.int64()),
-        )
-
-    id_type = pa.int64()
-    for batch in batches:
-        id_type = batch.schema.field("last").type
-        for digest, text, last, size in _rows([batch]):
-            entry = table.get(text)
-            if entry is None:
-                table[text] = [digest, last, size]
-                held += len(text)
-            else:
-                entry[1], entry[2] = _later(entry[1], last), entry[2] + size
-            if held > TABLE_BYTES // 4:
-                yield flush()
-                table.clear()
-                held = 0
-    if table:
-        yield flush()
-
-
-def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    id_type = None
-
-    def typed() -> Iterator[pa.RecordBatch]:
-        nonlocal id_type
-        for batch in batches:
-            id_type = batch.schema.field("last").type
-            yield batch
-
-    held: list[tuple] = []
-
-    def flush() -> pa.RecordBatch:
-        digest, last, size = zip(*held, strict=True)
-        return record_batch(
-            digest=pa.array(digest, pa.binary()),
-            keep_id=pa.array(last, id_type),
-            group_size=pa.array(size, pa.int64()),
-        )
-
-    for digest, _, last, size in grace_groups(_rows(typed())):
-        held.append((digest, last, size))
-        if len(held) == 10_000:
-            yield flush()
-            held = []
-    if held:
-        yield flush()
 
+def _grouped(merge, with_text: bool):
+    """Merge the rows of one task with ``merge`` and return them, without their texts unless asked for."""
 
-def with_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with the group of each text: ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = None
 
-    Texts are equal when identical; a null text counts as empty. The row with the largest id stays.
-    Rows equal in both id and text cannot be told apart, so they stay or go together; a group whose ids
-    are all null stays whole. Columns that already have one of the new names are replaced.
-    """
-    text = F.coalesce(documents[text_col].cast("string"), F.lit(""))
+        def noted() -> Iterator[pa.RecordBatch]:
+            nonlocal schema
+            for batch in batches:
+                schema = batch.schema
+                yield batch
+
+        def batch_of(held: list[Row]) -> pa.RecordBatch:
+            columns = dict(zip(schema.names, zip(*held, strict=True), strict=True))
+            if not with_text:
+                del columns["text"]
+            return record_batch(**{name: pa.array(c, schema.field(name).type) for name, c in columns.items()})
+
+        held, size = [], 0
+        for row in merge(_rows(noted())):
+            held.append(row)
+            size += len(row[1]) if with_text else 0
+            if len(held) == 10_000 or size > 8 << 20:
+                yield batch_of(held)
+                held, size = [], 0
+        if held:
+            yield batch_of(held)
+
+    return merged
+
+
+def _text_of(documents: DataFrame, text_col: str) -> Column:
+    return F.coalesce(documents[text_col].cast("string"), F.lit(""))
+
+
+def _groups(documents: DataFrame, id_col: str, text_col: str, rest: Column, with_text: bool) -> DataFrame:
+    """One row per distinct text: its ``digest``, the ``last`` id with the ``rest`` of its row, and the ``size``."""
+    text = _text_of(documents, text_col)
     rows = documents.select(
         F.unhex(F.sha2(text, 256)).alias("digest"),
         text.cast("binary").alias("text"),
         documents[id_col].alias("last"),
+        rest.alias("rest"),
         F.lit(1).cast("bigint").alias("size"),
     )
-    id_type = rows.schema["last"].dataType.simpleString()
-    groups = (
-        rows.mapInArrow(_local, f"digest binary, text binary, last {id_type}, size bigint")
-        .repartition("digest")
-        .mapInArrow(_merged, f"digest binary, keep_id {id_type}, group_size bigint")
+    kinds = {f.name: f"{f.name} {f.dataType.simpleString()}" for f in rows.schema}
+    local = rows.mapInArrow(_grouped(_local_groups, True), ", ".join(kinds.values()))
+    if not with_text:
+        del kinds["text"]
+    return local.repartition("digest").mapInArrow(_grouped(grace_groups, with_text), ", ".join(kinds.values()))
+
+
+def with_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``documents`` with the group of each text: ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
+
+    Texts are equal when identical; a null text counts as empty. The row with the largest id stays.
+    Rows equal in both id and text cannot be told apart, so they stay or go together; a group whose ids
+    are all null stays whole. Columns that already have one of the new names are replaced.
+    """
+    groups = _groups(documents, id_col, text_col, F.lit(None).cast("boolean"), with_text=False)
+    own = [c for c in documents.columns if c not in ("keep_id", "group_size", "kept", "text_sha256")]
+    # As one struct, the table's own columns cannot clash with the new ones.
+    keyed = documents.select(
+        F.struct(*(documents[c] for c in own)).alias("own"),
+        documents[id_col].alias("id"),
+        F.unhex(F.sha2(_text_of(documents, text_col), 256)).alias("digest"),
     )
-    added = ["keep_id", "group_size", "kept", "text_sha256"]
-    own = [c for c in documents.columns if c not in added]
-    keyed = documents.select(*own, F.unhex(F.sha2(text, 256)).alias("_text_digest"))
-    joined = keyed.join(groups, keyed["_text_digest"] == groups["digest"])
-    return joined.select(
-        *[keyed[c] for c in own],
-        "keep_id",
-        "group_size",
-        F.coalesce(keyed[id_col] == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
+    return keyed.join(groups, "digest").select(
+        *(F.col("own").getField(c).alias(c) for c in own),
+        F.col("last").alias("keep_id"),
+        F.col("size").alias("group_size"),
+        F.coalesce(F.col("id") == F.col("last"), F.col("last").isNull()).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def distinct_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``documents`` for each distinct text, whole and with its own columns: the one with the largest id.
+
+    A null text counts as empty. Of rows without an id, or with the same one, any single row stays. Every
+    text crosses the network at most once.
+    """
+    others = [c for c in documents.columns if c not in (id_col, text_col)]
+    rest = F.struct(
+        documents[text_col].isNull().alias("no_text"), *(documents[c].alias(f"c{i}") for i, c in enumerate(others))
+    )
+    groups = _groups(documents, id_col, text_col, rest, with_text=True)
+    own = {c: F.col("rest").getField(f"c{i}") for i, c in enumerate(others)}
+    own[id_col] = F.col("last")
+    own[text_col] = F.when(~F.col("rest").getField("no_text"), F.col("text").cast("string"))
+    return groups.select(*(own[c].alias(c) for c in documents.columns))

@@ -8,7 +8,7 @@ language's share of hits, less the share expected by chance, decides.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows
-from exposurekit.llm.scanning import join_texts, mix
+from exposurekit.llm.scanning import mix
 
 GRAM = 4
 _PROBES = 3
@@ -28,18 +28,28 @@ UNDETERMINED = "und"
 
 
 def _grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all byte grams of the texts, and the first gram of each text (with the end)."""
-    buffer, offsets = join_texts(texts)
+    """Codes of all byte grams of the texts, and the first gram of each text (with the end).
+
+    A text's grams start at the space before it and at each of its bytes, and none reaches into the next text.
+    """
+    parts = [t or b"" for t in texts]
+    gap = b" " * (GRAM - 1)
+    buffer = np.frombuffer(gap.join([b"", *parts, b""]), np.uint8)
     code = _LOWER[np.concatenate([buffer, np.full(GRAM, 32, np.uint8)])]
     out = np.zeros(len(buffer), np.uint64)
     for i in range(GRAM):
         out = (out << np.uint64(8)) | code[i : i + len(buffer)]
-    return out, offsets
+    size = np.array([len(p) for p in parts], np.int64)
+    start = np.cumsum(size + len(gap)) - size
+    counts = np.where(size > 0, size + 1, 0)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    at = np.repeat(start - 1 - offsets[:-1], counts) + np.arange(offsets[-1])
+    return out[at], offsets
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """A bit per language in every slot; ``chance`` is each language's rate of false hits."""
+    """A bit per language in every slot, 64 to a word; ``chance`` is each language's rate of false hits."""
 
     languages: list[str]
     slots: np.ndarray
@@ -48,14 +58,12 @@ class LanguageFilter:
     @classmethod
     def of(cls, grams: dict[str, list[int]]) -> LanguageFilter:
         languages = sorted(grams)
-        if len(languages) > 64:
-            raise ValueError("a filter holds at most 64 languages")
         size = 1 << max(12, (16 * sum(map(len, grams.values()))).bit_length())
-        slots = np.zeros(size, np.uint64)
+        slots = np.zeros((-(-len(languages) // 64), size), np.uint64)
         for i, language in enumerate(languages):
             for at in cls._at(np.array(grams[language], np.uint64), size):
-                np.bitwise_or.at(slots, at, np.uint64(1 << i))
-        fill = [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]
+                np.bitwise_or.at(slots[i // 64], at, np.uint64(1 << i % 64))
+        fill = [np.mean(slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]
         return cls(languages, slots, np.array(fill, float) ** _PROBES)
 
     @staticmethod
@@ -65,10 +73,10 @@ class LanguageFilter:
             yield (hashes >> np.uint64(21 * probe) & np.uint64(size - 1)).astype(np.int64)
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """Bit mask of the languages that have each gram."""
+        """Bit masks of the languages that have each gram, one row for each 64 languages."""
         found = None
-        for at in self._at(grams, len(self.slots)):
-            found = self.slots[at] if found is None else found & self.slots[at]
+        for at in self._at(grams, self.slots.shape[1]):
+            found = self.slots[:, at] if found is None else found & self.slots[:, at]
         return found
 
     def shares(self, texts: list[bytes | None]) -> np.ndarray:
@@ -77,7 +85,7 @@ class LanguageFilter:
         found = self.containing(grams)
         counts = np.empty((len(texts), len(self.languages)))
         for i in range(len(self.languages)):
-            total = np.concatenate([[0], np.cumsum(found >> np.uint64(i) & np.uint64(1))])
+            total = np.concatenate([[0], np.cumsum(found[i // 64] >> np.uint64(i % 64) & np.uint64(1))])
             counts[:, i] = np.diff(total[offsets])
         share = counts / np.maximum(np.diff(offsets), 1)[:, None]
         return np.clip((share - self.chance) / (1 - self.chance), 0, 1)
@@ -89,11 +97,12 @@ def learn_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     max_documents: int = 20_000,
-    grams_per_language: int = 4_000,
+    min_share: float = 1e-4,
 ) -> LanguageFilter:
     """Fit a filter on at most ``max_documents`` labelled rows, taken by the hash of their id.
 
-    A language keeps its ``grams_per_language`` most frequent grams. Rows without a language are ignored.
+    A language keeps the grams that make up at least ``min_share`` of all its grams. Rows without a language
+    are ignored.
     """
     known = labelled.where(labelled[lang_col].isNotNull())
     chosen = (
@@ -121,40 +130,71 @@ def learn_languages(
             )
 
     grams = rows.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    top = (
-        grams.groupBy("lang")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "gram")), asc=False), 1, grams_per_language).alias("top"))
-        .select("lang", F.col("top.gram").alias("grams"))
+    total = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    kept = grams.join(F.broadcast(total), "lang").where(F.col("n") >= min_share * F.col("total"))
+    return LanguageFilter.of(
+        {row["lang"]: row["grams"] for row in kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()}
     )
-    return LanguageFilter.of({row["lang"]: row["grams"] for row in top.collect()})
 
 
-def predict_languages(
-    documents: DataFrame, languages: LanguageFilter, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row, judged by its whole text alone.
-
-    ``score`` is the winner's part of all languages' shares, from 0 to 1. A text that is null or has no
-    letter is ``und`` with score 0. Ties, also those of a text that has no known gram, go to the language
-    that sorts first.
-    """
-    rows = text_rows(documents, id_col, text_col).withColumn("letters", F.col("text").rlike(r"\p{L}"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+def _predict(rows: DataFrame, languages: LanguageFilter) -> DataFrame:
+    """``kept, lang_pred, score`` from rows ``kept, text``; ``kept`` is of any type."""
+    rows = rows.select("kept", "text", F.col("text").rlike(r"\p{L}").alias("letters"))
     names = np.array([*languages.languages, UNDETERMINED], object)
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 2 << 20):
-            share = languages.shares(text_bytes(piece))
             letters = piece.column("letters").fill_null(False).to_numpy(zero_copy_only=False)
             if len(languages.languages):
+                share = languages.shares(text_bytes(piece))
                 best = np.where(letters, share.argmax(axis=1), len(names) - 1)
                 score = share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-12)
             else:
                 best, score = np.zeros(len(letters), np.int64), np.zeros(len(letters))
             yield record_batch(
-                doc_id=piece.column("doc_id"),
+                kept=piece.column("kept"),
                 lang_pred=pa.array(names[best].tolist(), pa.string()),
                 score=pa.array(np.where(letters, score, 0.0), pa.float64()),
             )
 
-    return rows.mapInArrow(predicted, f"doc_id {id_type}, lang_pred string, score double")
+    kind = rows.schema["kept"].dataType.simpleString()
+    return rows.mapInArrow(predicted, f"kept {kind}, lang_pred string, score double")
+
+
+def predict_languages(
+    documents: DataFrame, languages: LanguageFilter, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` for every row, judged by its whole text alone.
+
+    ``score`` is the winner's part of all languages' shares, from 0 to 1. A text that is null or has no
+    letter is ``und`` with score 0. Ties, also those of a text that has no known gram, go to the language
+    that sorts first. Where no language was learned, every text is ``und``.
+    """
+    rows = text_rows(documents, id_col, text_col).withColumnRenamed("doc_id", "kept")
+    return _predict(rows, languages).withColumnRenamed("kept", "doc_id")
+
+
+def in_languages(
+    documents: DataFrame,
+    languages: LanguageFilter,
+    wanted: Collection[str] | None = None,
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """The rows of ``documents`` in one of the ``wanted`` languages, by default in any, with a null language filled in.
+
+    Texts that are null or have no letter are in no language. Where no language was learned, all others
+    are kept. Rows are judged where they lie, without a shuffle.
+    """
+    text = documents[text_col].cast("string")
+    if not languages.languages:
+        return documents.where(text.rlike(r"\p{L}"))
+    row = F.struct(*(documents[c].alias(f"c{i}") for i, c in enumerate(documents.columns)))
+    found = _predict(documents.select(row.alias("kept"), text.alias("text")), languages)
+    known = found.where(F.col("lang_pred") != UNDETERMINED)
+    if wanted is not None:
+        known = known.where(F.col("lang_pred").isin(*wanted))
+    own = {c: F.col("kept").getField(f"c{i}") for i, c in enumerate(documents.columns)}
+    if lang_col in own:
+        own[lang_col] = F.coalesce(own[lang_col], "lang_pred")
+    return known.select(*(value.alias(c) for c, value in own.items()))

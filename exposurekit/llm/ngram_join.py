@@ -5,7 +5,7 @@ similar enough share at least ``k`` n-grams among the first ``n - overlap + k``
 costs more index entries but demands more matches, so each text takes the ``k`` with the least expected
 cost. Texts that meet in enough prefix entries fall into one cluster, and only clusters are verified, with
 all their n-grams. Entries and links stay in proportion to the texts, however many of them are alike:
-copies are one set, an entry that very many sets share links each of them to one set only, and a cluster
+copies are one set, an entry that many sets share links each of them to one set only, and a cluster
 returns a spanning forest of its links.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows, whole_groups
@@ -33,11 +33,17 @@ _PARTS = 16
 MAX_MATCHES = 8
 #: Cost of verifying a text, in index entries.
 _VERIFY = 20.0
+#: Unlike texts expected to share even a rare n-gram.
+_BY_CHANCE = 0.05
 #: Sets that share an entry are paired up to this number; beyond it, each is linked to the first.
 PAIRED_SETS = 16
 #: Sets and n-grams in one block of a cluster.
 BLOCK_SETS = 1024
 BLOCK_NGRAMS = 4 << 20
+#: Holders of an n-gram in a cluster up to which they are paired one by one.
+_FEW = 64
+#: Bits of the filter that keeps texts outside all clusters from being shuffled: 8 MiB.
+FILTER_BITS = 1 << 26
 
 
 def ngram_sets(texts: list[bytes | None], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +131,7 @@ def choose_prefixes(
     weight = slots[(hashes % np.uint64(len(slots))).astype(np.int64)]
     order = np.lexsort((hashes, weight, np.repeat(np.arange(len(size)), size)))
     # A slot also holds unrelated n-grams; the mean of all slots is their share.
-    others = np.maximum(weight[order] - slots.mean(), 0)
+    others = np.maximum(weight[order] - slots.mean(), _BY_CHANCE)
     total = np.concatenate([[0], np.cumsum(others, dtype=np.float64)])
     overlap = -(-percent * size // 100)
     best, matches = np.full(len(size), np.inf), np.ones(len(size), np.int64)
@@ -161,18 +167,33 @@ def _prefixes(length: int, percent: int, slots: np.ndarray):
 def overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
     """Number of common hashes of every set in ``first`` with every set in ``second``."""
     sets = [*first, *second]
-    known, column = np.unique(np.concatenate(sets), return_inverse=True)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    out = np.zeros((len(first), len(second)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    width = 4096
-    for at in range(0, len(known), width):
-        a, b = np.searchsorted(column, [at, at + width])
-        holds = np.zeros((len(sets), min(width, len(known) - at)), np.float32)
-        holds[row[a:b], column[a:b] - at] = 1
-        out += holds[: len(first)] @ holds[len(first) :].T
-    return out.astype(np.int64)
+    out = np.zeros((len(first), len(second)), np.int64)
+
+    # Hashes with few holders: every holder in ``first`` meets those in ``second``.
+    few = (holders[column] > 1) & (holders[column] <= _FEW)
+    left, right = few & (row < len(first)), few & (row >= len(first))
+    order = np.argsort(column[right], kind="stable")
+    known, other = column[right][order], row[right][order] - len(first)
+    begin, end = np.searchsorted(known, column[left]), np.searchsorted(known, column[left], "right")
+    for at in range(0, len(begin), 1 << 17):
+        low, n = begin[at : at + (1 << 17)], (end - begin)[at : at + (1 << 17)]
+        met = other[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        pair = np.repeat(row[left][at : at + (1 << 17)], n) * len(second) + met
+        out += np.bincount(pair, minlength=out.size).reshape(out.shape)
+
+    # The others, as products of incidence matrices.
+    many = np.flatnonzero(holders > _FEW)
+    place = np.full(len(holders), -1)
+    place[many] = np.arange(len(many))
+    row, column = row[place[column] >= 0], place[column][place[column] >= 0]
+    for at in range(0, len(many), 4096):
+        here = (column >= at) & (column < at + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[here], column[here] - at] = 1
+        out += (holds[: len(first)] @ holds[len(first) :].T).astype(np.int64)
+    return out
 
 
 def _verify(length: int, percent: int):
@@ -220,19 +241,33 @@ def _verify(length: int, percent: int):
     return rows
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _candidates(marked: DataFrame, percent: int, path: str) -> DataFrame:
     """Edges ``a, b`` whose components hold every pair of similar sets."""
-    entries = sets.select("key", "n_ngrams", "matches", F.explode("prefix").alias("entry"))
-    shared = entries.groupBy("entry").agg(F.count("*").alias("sets"), F.min("key").alias("first")).where("sets > 1")
-    met = entries.join(shared, "entry")
-    common = met.where((F.col("sets") > PAIRED_SETS) & (F.col("key") != F.col("first"))).select(
-        F.col("key").alias("a"), F.col("first").alias("b")
+    sets = marked.where("n_ngrams > 0").groupBy("high", "low").agg(
+        F.min("doc_id").alias("key"), *(F.first(c).alias(c) for c in ("n_ngrams", "matches", "prefix"))
+    )
+    # Dealt out once: counting and joining use the same shuffled entries.
+    entries = (
+        sets.where("key IS NOT NULL")
+        .select("key", "n_ngrams", "matches", F.explode("prefix").alias("entry"))
+        .repartition("entry")
     )
+    shared = entries.groupBy("entry").agg(F.count("*").alias("sets"))
+    met = _stored(entries.join(shared.where("sets > 1"), "entry"), path)
+    usual = F.col("sets") > PAIRED_SETS
+    common = met.where(usual).groupBy("key").agg(F.count("*").cast("int").alias("common"))
+    met = met.join(common, "key", "left").na.fill(0, ["common"])
+
     # Like texts share many entries, and so many equal lists, which are counted before they are paired.
     lists = (
-        met.where(F.col("sets") <= PAIRED_SETS)
+        met.where(~usual)
         .groupBy("entry")
-        .agg(F.sort_array(F.collect_list(F.struct("key", "n_ngrams", "matches"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "n_ngrams", "matches", "common"))).alias("members"))
         .groupBy("members")
         .agg(F.count("*").alias("n"))
     )
@@ -243,10 +278,49 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             F.least("x.n_ngrams", "y.n_ngrams") * 100 >= F.greatest("x.n_ngrams", "y.n_ngrams") * percent
         )
         .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-        .agg(F.sum("n").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("matches"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.min(F.least("x.matches", "y.matches") - F.least("x.common", "y.common")).alias("matches"),
+        )
         .where("n >= matches")
     )
-    return pairs.select("a", "b").union(common)
+    # Two sets may find all their matches in entries too common for pairs. Such an entry links the sets that
+    # hold enough of them to its first set, apart for each number of matches that one of its sets demands.
+    levels = met.where(usual & (F.col("common") > 0)).select(
+        "key", "matches", "entry", F.explode(F.sequence(F.lit(1), F.least("common", "matches").cast("int"))).alias("level")
+    )
+    first = (
+        levels.groupBy("entry", "level")
+        .agg(F.min("key").alias("first"), F.max(F.col("matches") == F.col("level")).alias("demanded"))
+        .where("demanded")
+    )
+    stars = levels.join(first, ["entry", "level"]).where(F.col("key") != F.col("first"))
+    return pairs.select("a", "b").union(stars.select("key", "first")).distinct()
+
+
+def _bit(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+
+
+def _within(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows whose id is, or looks like, a member's ``key``, found by a filter of fixed size."""
+    bit = _bit("key")
+    found = members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    parts = {row["bucket"] - 1: np.frombuffer(row["bits"], np.uint8) for row in found.collect()}
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for bucket, part in parts.items():
+        bits[bucket] = part
+    bits = bits.ravel()
+
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy() - 1
+            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("*", _bit("doc_id").alias("bit")).mapInArrow(kept, f"doc_id {id_type}, text string, bit bigint")
 
 
 def similar_texts(
@@ -265,19 +339,21 @@ def similar_texts(
     id_type = rows.schema["doc_id"].dataType.simpleString()
     spark = documents.sparkSession
     base = f"{spark.sparkContext.getCheckpointDir()}/ngram-join-{uuid.uuid4().hex}"
-    rows.mapInArrow(
-        _prefixes(length, percent, slot_counts(rows, length)),
-        f"doc_id {id_type}, high bigint, low bigint, n_ngrams bigint, matches bigint, prefix array<bigint>",
-    ).write.parquet(f"{base}/rows")
-    marked = spark.read.parquet(f"{base}/rows")
-    marked.where("n_ngrams > 0").groupBy("high", "low").agg(
-        F.min("doc_id").alias("key"),
-        F.count("*").alias("copies"),
-        *(F.first(c).alias(c) for c in ("n_ngrams", "matches", "prefix")),
-    ).write.parquet(f"{base}/sets")
-    sets = spark.read.parquet(f"{base}/sets")
-
-    clusters = connected_components(_candidates(sets.where("key IS NOT NULL"), percent), "a", "b")
+    marked = _stored(
+        rows.mapInArrow(
+            _prefixes(length, percent, slot_counts(rows, length)),
+            f"doc_id {id_type}, high bigint, low bigint, n_ngrams bigint, matches bigint, prefix array<bigint>",
+        ),
+        f"{base}/rows",
+    )
+    sets = _stored(
+        marked.where("n_ngrams > 0")
+        .groupBy("high", "low")
+        .agg(F.min("doc_id").alias("key"), F.count("*").alias("copies"), F.max("n_ngrams").alias("n_ngrams")),
+        f"{base}/sets",
+    )
+
+    clusters = connected_components(_candidates(marked, percent, f"{base}/shared"), "a", "b")
     members = sets.join(clusters, sets["key"] == clusters["node"]).select(
         "key", "high", "low", "copies", "n_ngrams", F.col("component").alias("cluster")
     )
@@ -290,9 +366,11 @@ def similar_texts(
         .withColumn("block", F.pmod(F.xxhash64("high"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", "high", "low", "copies", "block", F.xxhash64("cluster", own, other).alias("task"))
+        .checkpoint()
     )
+    texts = _within(rows, placed)
     links = (
-        rows.join(placed, rows["doc_id"] == placed["key"])
+        texts.join(placed, texts["doc_id"] == placed["key"])
         .select("task", "block", "key", "high", "low", "copies", "text")
         .repartition("task")
         .sortWithinPartitions("task")

@@ -12,93 +12,96 @@ batches that list their distinct pairs once; the counts return to the batches by
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows
-from exposurekit.llm.tokenizing import WordTokenizer
+from exposurekit.llm.tokenizing import byte_symbols
 
 #: Text bytes in one batch.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: First tokenizer's tokens that one place in the state vector walks over.
 LANE_TOKENS = 512
 
 
-class PieceTokenizer(WordTokenizer):
-    """The same word store over a sentencepiece model, whose pieces hold white space only at their start."""
+#: How byte-level tokenizers split a text before they merge byte pairs.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    def __init__(self, model: bytes) -> None:
-        from sentencepiece import SentencePieceProcessor
 
-        self.processor = SentencePieceProcessor(model_proto=model)
-        self.special: list[str] = []
-        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.vocab_size())]
-        self.in_words = all("▁" not in piece.lstrip("▁") for piece in pieces)
-        self.bytes = [
-            bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(pieces)
-        ]
-        self._forget()
-
-    def _encode(self, text: str) -> list[int]:
-        return self.processor.encode(text)
-
-    def _word_ids(self, word: str) -> list[int]:
-        # The model puts a space before its input, which stands for the word's first one.
-        return self._encode(word[1:])
-
-    def _split(self, text: str) -> list[str]:
-        return re.findall(" +[^ ]+", " " + text)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if text and (not self.in_words or text[-1] == " " or "▁" in text):
-            return np.array(self._encode(text), np.uint32)
-        return super().encode(text)
-
-
-def _plain(definition: str) -> str:
-    """The tokenizer's definition without special tokens, whose strings then are ordinary text."""
-    return json.dumps(json.loads(definition) | {"added_tokens": []})
+def _byte_level(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The tokenizer that ``definition`` describes, without special tokens, and the bytes of each token."""
+    described = json.loads(definition)
+    split = described.get("pre_tokenizer") or {}
+    if described.get("normalizer") or split.get("type") != "ByteLevel" or not split.get("use_regex", True):
+        raise ValueError("the first tokenizer must be byte-level, with the usual split and no normalizer")
+    byte = {symbol: b for b, symbol in byte_symbols().items()}
+    special = {token["content"] for token in described.get("added_tokens", ())}
+    names = {name: i for name, i in described["model"]["vocab"].items() if name not in special}
+    spelled = [b""] * (max(names.values()) + 1)
+    for name, i in names.items():
+        spelled[i] = bytes(byte[c] for c in name)
+    ranks = {token: i for i, token in enumerate(spelled) if token}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), spelled
 
 
 class TokenizerPair:
     """Both tokenizers, with the bytes and the length of each of their tokens."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        self.first, self.second = WordTokenizer(_plain(definition)), PieceTokenizer(model)
-        byte = {symbol: b for b, symbol in self.first.symbols.items()}
-        names = self.first.tokenizer.get_vocab()
-        spelled = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            spelled[i] = bytes(byte[c] for c in name if c in byte)
-        self.bytes = (spelled, self.second.bytes)
-        self.lengths = tuple(np.array([len(t) for t in table], np.int64) for table in self.bytes)
+        self.first, first = _byte_level(definition)
+        self.second = SentencePieceProcessor(model_proto=model)
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
+        self.spelled = [
+            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(pieces)
+        ]
+        self.lengths = tuple(np.array([len(t) for t in table], np.int64) for table in (first, self.spelled))
         # Each id as text, followed by a comma or by what ends its side of a group.
         self.marked = tuple(
             np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(table))], object)
-            for table, end in zip(self.bytes, "|;", strict=True)
+            for table, end in zip((first, self.spelled), "|;", strict=True)
         )
 
-    def encode(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids by both tokenizers, or nothing if either does not spell the text again."""
+    def encode(self, text: bytes | None) -> tuple[list[int], list[int]] | None:
+        """Ids by both tokenizers, or nothing if they do not spell the text again."""
         if not text:
             return None
-        plain = text.decode("utf-8", "replace")
-        ids = self.first.encode(" " + plain), self.second.encode(plain)
-        whole = b" " + text
-        for found, table in zip(ids, self.bytes, strict=True):
-            if b"".join(map(table.__getitem__, found.tolist())) != whole:
-                return None
-        return ids
+        try:
+            plain = text.decode()
+        except UnicodeDecodeError:
+            return None
+        # The first tokenizer keeps every byte; the second may change some.
+        second = self.second.encode(plain)
+        if b"".join(map(self.spelled.__getitem__, second)) != b" " + text:
+            return None
+        return self.first.encode_ordinary(" " + plain), second
+
+
+def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes, the place of each code among them, and how often each occurs."""
+    if len(codes) and codes.max() >> 32:
+        return np.unique(codes, return_inverse=True, return_counts=True)
+    # Sorting codes and places as one number is much faster than an indirect sort.
+    index = np.uint64((1 << 32) - 1)
+    order = np.sort(codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64))
+    found = order >> np.uint64(32)
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    place = np.empty(len(codes), np.int64)
+    place[(order & index).astype(np.int64)] = np.cumsum(new) - 1
+    start = np.flatnonzero(new)
+    return found[start].astype(np.int64), place, np.diff(np.append(start, len(found)))
 
 
 @lru_cache(maxsize=1)
@@ -156,15 +159,17 @@ def _align(definition: str, model: bytes):
         for piece in slices(batches, "text", BATCH_BYTES):
             batch += 1
             found = [pair.encode(text) for text in text_bytes(piece)]
-            none = np.empty(0, np.uint32)
-            ids = tuple(np.concatenate([none, *(f[side] for f in found if f)]).astype(np.int64) for side in (0, 1))
+            ids = tuple(
+                np.fromiter(chain.from_iterable(f[side] for f in found if f), np.int64) for side in (0, 1)
+            )
             starts = tuple(np.cumsum([0, *(len(f[side]) if f else 0 for f in found)]) for side in (0, 1))
             ends = tuple(np.cumsum(length[i]) for length, i in zip(pair.lengths, ids, strict=True))
             i, j = merge_in_lockstep(*ends, starts[0])
             cut = np.flatnonzero(ends[0][i] == ends[1][j])
             links, groups = np.searchsorted(i, starts[0]), np.searchsorted(i[cut], starts[0])
 
-            codes, place, times = np.unique(ids[0][i] << 32 | ids[1][j], return_inverse=True, return_counts=True)
+            codes, place, times = _numbered(ids[0][i] * len(pair.spelled) + ids[1][j])
+            codes = codes // len(pair.spelled) << 32 | codes % len(pair.spelled)
             # Frequent pairs get low numbers, which compress best.
             rank = np.empty(len(codes), np.uint32)
             rank[np.argsort(-times, kind="stable")] = np.arange(len(codes))

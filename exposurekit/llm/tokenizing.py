@@ -28,7 +28,7 @@ _LETTERS = re.compile("( ?)([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)((?:[\x00-\x40\
 _PROBE = ["The", " the", " Straße,", " it's", " l'été.", "ÉTÉ", " a-b", " x"]
 
 
-def _byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """The printable character that byte-level vocabularies use for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -67,7 +67,7 @@ class WordTokenizer:
         self.special = [t["content"] for t in config.get("added_tokens", ())]
         # Byte-level vocabularies count the space before a word as part of it.
         self.spaced = (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.by_letters = True
         self._forget()
         self.by_letters = all(self._word_ids(w) == self._encode(w) for w in _PROBE)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from exposurekit.llm.batches import whole_groups
 from exposurekit.llm.byte_dedup import RunLengthIndex, remove_repeated_bytes
 from exposurekit.llm.decontamination import benchmark_hits
-from exposurekit.llm.exact_dedup import grace_groups, with_copy_groups
-from exposurekit.llm.language_id import learn_languages, predict_languages
+from exposurekit.llm.exact_dedup import distinct_texts, grace_groups, with_copy_groups
+from exposurekit.llm.language_id import LanguageFilter, in_languages, learn_languages, predict_languages
 from exposurekit.llm.packing import pack, pack_documents
 from exposurekit.llm.secrets import find_candidates, learn_secrets, scan_secrets
 from exposurekit.llm.simhash import linked, near_duplicate_groups
@@ -144,9 +144,23 @@ def test_copies_group_under_the_last_id(corpus, documents, nothing):
 def test_grace_tables_spill_and_still_merge():
     rng = random.Random(2)
     texts = [b"%d" % rng.randint(0, 300) for _ in range(3000)]
-    rows = [(xxhash.xxh128_digest(t), t, i, 1) for i, t in enumerate(texts)]
-    found = {t: (last, size) for _, t, last, size in grace_groups(rows, table_bytes=2_000)}
-    assert found == {t: (max(i for i, u in enumerate(texts) if u == t), n) for t, n in Counter(texts).items()}
+    rows = [(xxhash.xxh128_digest(t), t, i, f"row {i}", 1) for i, t in enumerate(texts)]
+    found = {t: rest for _, t, *rest in grace_groups(rows, table_bytes=2_000)}
+    last = {t: i for i, t in enumerate(texts)}
+    assert found == {t: [last[t], f"row {last[t]}", n] for t, n in Counter(texts).items()}
+
+
+def test_copies_in_a_table_with_clashing_names(spark):
+    rows = [(1, "a", "x", b"1", 5), (2, "a", "y", None, None), (3, None, "z", b"3", 7), (None, "", "w", b"4", 8)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, digest string, rest binary, no_text int")
+    found = with_copy_groups(table)
+    assert found.columns == [*table.columns, "keep_id", "group_size", "kept", "text_sha256"]
+    assert sorted((r.digest, r.no_text, r.keep_id, r.kept) for r in found.collect() if r.doc_id) == [
+        ("x", 5, 2, False), ("y", None, 2, True), ("z", 7, 3, True)
+    ]
+    kept = distinct_texts(table)
+    assert kept.schema.simpleString() == table.schema.simpleString()
+    assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 5])
@@ -269,6 +283,35 @@ def test_languages_are_told_apart(spark, nothing):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert predict_languages(nothing, learn_languages(table.where("false"))).count() == 0
 
+    kept = in_languages(table.withColumnRenamed("doc_id", "score"), filters, ["yy"])
+    assert {r.score for r in kept.collect()} >= {i for i, _, lang in rows[60:80] if lang == "yy"}
+    assert kept.columns == ["score", "text", "lang"]
+    filled = in_languages(table.withColumn("lang", F.lit(None).cast("string")), filters).where("doc_id BETWEEN 60 AND 79")
+    assert {r.doc_id: r.lang for r in filled.collect()} == {i: lang for i, _, lang in rows[60:80]}
+
+
+def test_a_text_is_judged_whatever_stands_beside_it():
+    texts = [b"der und die ", b"ok", b"a", None, b"", b"the and of", b"und", b"x" * 50]
+    rng = random.Random(3)
+    grams = {"de": b"und der die", "en": b"the and of ok"}
+    languages = LanguageFilter.of(
+        {name: [int.from_bytes(text[i : i + 4], "big") for i in range(len(text) - 3)] for name, text in grams.items()}
+    )
+    alone = {text: languages.shares([text])[0].tolist() for text in texts}
+    for _ in range(20):
+        rng.shuffle(texts)
+        assert [row.tolist() for row in languages.shares(texts)] == [alone[text] for text in texts]
+    assert alone[b"und"][0] > alone[b"und"][1]
+
+
+def test_more_languages_than_bits_in_a_word():
+    words = {f"l{i:03}": b"%c%c%c%c" % tuple(97 + (i * k) % 26 for k in (1, 3, 5, 7)) + b"%03d" % i for i in range(150)}
+    languages = LanguageFilter.of(
+        {name: [int.from_bytes(word[i : i + 4], "big") for i in range(4)] for name, word in words.items()}
+    )
+    share = languages.shares(list(words.values()))
+    assert [languages.languages[i] for i in share.argmax(axis=1)] == list(words)
+
 
 def test_toxic_clauses_raise_the_score(spark, nothing):
     # The insults are made-up words.

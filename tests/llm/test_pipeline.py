@@ -42,3 +42,14 @@ def test_rows_are_judged_by_themselves(spark, scratch_dir):
     kept = sorted((r.doc_id or 0, r.text) for r in documents.collect())
     expected = [(0, texts[0]), (0, "no id"), (1, texts[1]), (3, texts[2]), (4, texts[3]), (5, "a clean text of its own")]
     assert kept == sorted(expected)
+
+
+def test_corpus_without_languages_and_with_clashing_names(spark, scratch_dir):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(60)) for _ in range(3)]
+    rows = [(i, text, None, f"kept {i}", i) for i, text in enumerate([*texts, texts[0], None, "12"])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, kept string, _row_key int")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        documents = stage(spark, documents, scratch_dir)
+    assert sorted(map(tuple, documents.collect())) == [rows[1], rows[2], rows[3]]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 from collections import Counter
 
@@ -11,7 +10,7 @@ import numpy as np
 import pytest
 
 from exposurekit.llm.queries import aligned_tokenizers, tokenizer_file
-from exposurekit.llm.token_alignment import PieceTokenizer, align_tokens, count_links, merge_in_lockstep
+from exposurekit.llm.token_alignment import align_tokens, count_links, merge_in_lockstep
 from exposurekit.llm.tokenizing import read_definition
 
 ODD = [
@@ -31,10 +30,10 @@ def tokenizers():
 
 
 def expected(texts, tokenizers):
-    from exposurekit.llm.tokenizing import _byte_symbols
+    from exposurekit.llm.tokenizing import byte_symbols
 
     first, second = tokenizers
-    byte = {s: b for b, s in _byte_symbols().items()}
+    byte = {s: b for b, s in byte_symbols().items()}
     found, counts = [], Counter()
     for text in texts:
         a = first.encode(" " + (text or ""), add_special_tokens=False).ids
@@ -103,14 +102,6 @@ def test_long_texts_in_several_places_give_the_same_links():
         assert all((a == b).all() for a, b in zip(whole, parts, strict=True))
 
 
-def test_word_store_equals_the_model(tokenizers):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        stored = PieceTokenizer(file.read())
-    rng = random.Random(2)
-    for text in [*filter(None, ODD), *("".join(rng.choices(" aeé.\nth", k=40)) for _ in range(3000))]:
-        assert stored.encode(text).tolist() == tokenizers[1].encode(text), text
-
-
 def test_empty_table(spark):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
