@@ -8,62 +8,66 @@ executor costs at most one stage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurekit.llm.decontamination import benchmark_hits
-from exposurekit.llm.exact_dedup import with_copy_groups
-from exposurekit.llm.language_id import UNDETERMINED, learn_languages, predict_languages
+from exposurekit.llm.exact_dedup import distinct_texts
+from exposurekit.llm.language_id import in_languages, learn_languages
 from exposurekit.llm.packing import pack_documents
 from exposurekit.llm.queries import tokenizer_file
 from exposurekit.llm.simhash import near_duplicate_groups
 
 
-#: Tells rows apart, as ids can be missing or occur twice.
-KEY = "_row_key"
+def _with_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique key per row, as ids can be missing or occur twice, and the key's name.
 
-
-def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``KEY`` per row, written to the shared folder so that every read sees the same keys."""
+    They are written to the shared folder, so that every read sees the same keys.
+    """
     path = f"{spark.sparkContext.getCheckpointDir()}/keyed-{uuid.uuid4().hex}"
-    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    key = f"row_{uuid.uuid4().hex}"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(keyed: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     """Rows of ``keyed`` whose key is not among the ids of ``rejected``, without their keys."""
-    return keyed.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
+    return keyed.join(rejected.select(F.col("doc_id").alias(key)), key, "left_anti").drop(key)
+
 
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep documents in a ``wanted`` language, by default in any, and fill in the language where it is missing.
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
-    keyed = _with_keys(spark, docs)
-    found = predict_languages(keyed, learn_languages(keyed), id_col=KEY)
-    return _without(keyed, found.where(F.col("lang_pred") == UNDETERMINED))
+    Null texts and those without a letter go. A corpus without any language label keeps all other documents.
+    """
+    return in_languages(docs, learn_languages(docs), wanted)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts, also where ids are missing or equal."""
-    return with_copy_groups(docs).where("kept").dropDuplicates(["text_sha256"]).select(docs.columns)
+    return distinct_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group; rows without an id come last."""
-    keyed = _with_keys(spark, docs)
-    groups = near_duplicate_groups(keyed, id_col=KEY).select(F.col("doc_id").alias(KEY), "component_id")
-    members = keyed.select(KEY, "doc_id").join(groups, KEY)
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", KEY)
-    first = members.groupBy("component_id").agg(F.min(order)[KEY].alias("first"))
-    others = members.join(first, "component_id").where(F.col(KEY) != F.col("first"))
-    return _without(keyed, others.select(F.col(KEY).alias("doc_id")))
+    keyed, key = _with_keys(spark, docs)
+    groups = near_duplicate_groups(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    members = keyed.select(key, "doc_id").join(groups, key)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key)
+    first = members.groupBy("component_id").agg(F.min(order)[key].alias("first"))
+    others = members.join(first, "component_id").where(F.col(key) != F.col("first"))
+    return _without(keyed, key, others.select(F.col(key).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    keyed = _with_keys(spark, docs)
-    return _without(keyed, benchmark_hits(keyed, benchmark, id_col=KEY).where("contaminated"))
+    keyed, key = _with_keys(spark, docs)
+    return _without(keyed, key, benchmark_hits(keyed, benchmark, id_col=key).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
