@@ -30,7 +30,7 @@ from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows
 from exposurekit.llm.tokenizing import byte_symbols
 
 #: Text bytes in one batch.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: First tokenizer's tokens that one place in the state vector walks over.
 LANE_TOKENS = 512
 
