@@ -96,7 +96,9 @@ def advertiser_campaigns(ad_campaign: DataFrame, resolved: DataFrame) -> DataFra
     )
 
 
-#: Parts that one customer's contracts are tested in.
+#: Characters in one entry of the index over campaign texts.
+GRAM = 3
+#: Parts that one customer's contracts are tested in, where the index can't serve them.
 CONTRACT_PARTS = 16
 
 
@@ -133,28 +135,62 @@ def _orders_with_customers(sales_order: DataFrame, ad_customer: DataFrame) -> Da
     )
 
 
+def _grams(text: F.Column) -> F.Column:
+    """Every run of ``GRAM`` characters of a text; none for a shorter or a NULL one."""
+    runs = F.transform(F.sequence(F.lit(1), F.char_length(text) - GRAM + 1), lambda at: F.substr(text, at, F.lit(GRAM)))
+    return F.when(F.char_length(text) >= GRAM, runs).otherwise(F.array().cast("array<string>"))
+
+
+def _contract_grams(contract: str) -> F.Column:
+    """Runs of characters that every text with the contract number holds, wildcards left out."""
+    return F.array_distinct(F.flatten(F.transform(F.split(contract, "[_%]"), _grams)))
+
+
+def contract_candidates(contracts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``c_nbr, ctrc_nbr, cmpgn_key`` that an index over the campaign texts leaves to be tested.
+
+    ``contracts`` are distinct ``c_nbr, ctrc_nbr, grams`` with at least one gram; ``campaigns`` have
+    ``candidate_nbr, cmpgn_key, cmpgn_nbr, cmpgn_nm``. Each contract looks up its customer's rarest gram
+    only, and drops out at once if one of its grams is in no text.
+    """
+    index = campaigns.select(
+        F.col("candidate_nbr").alias("c_nbr"),
+        "cmpgn_key",
+        F.explode(F.array_union(_grams(F.col("cmpgn_nbr")), _grams(F.col("cmpgn_nm")))).alias("gram"),
+    ).distinct()
+    found = index.groupBy("c_nbr", "gram").agg(F.count("*").alias("campaigns"))
+    rarest = (
+        contracts.select("c_nbr", "ctrc_nbr", F.size("grams").alias("grams"), F.explode("grams").alias("gram"))
+        .join(found, ["c_nbr", "gram"])
+        .groupBy("c_nbr", "ctrc_nbr", "grams")
+        .agg(F.count("*").alias("known"), F.min(F.struct("campaigns", "gram"))["gram"].alias("gram"))
+        .where("known = grams")
+    )
+    return rarest.join(index, ["c_nbr", "gram"]).select("c_nbr", "ctrc_nbr", "cmpgn_key")
+
+
 def _contract_matches(oc: DataFrame, campaigns: DataFrame, cols: list[str]) -> DataFrame:
     """Campaign rows matching each distinct (customer number, contract number) of ``oc``.
 
-    The per-row LIKE is evaluated once per distinct pair, not once per order
-    row, so a customer holding a large share of the orders costs its
-    distinct contracts times its campaigns, however many order rows repeat
-    them.  Those contracts are dealt into ``CONTRACT_PARTS`` parts that each
-    meet a copy of the campaigns, so one customer's tests run in many tasks.  A NULL contract never matches and is dropped here.
+    The LIKE is tested once per distinct pair that the index over campaign texts finds, however many order
+    rows repeat it. Contracts without ``GRAM`` plain characters in a row have no entry to look up; they are
+    tested against all campaigns of their customer, dealt into ``CONTRACT_PARTS`` parts so that one
+    customer's tests run in many tasks. A NULL contract never matches and is dropped here.
     """
     keys = oc.select("c_nbr", "ctrc_nbr").where(F.col("ctrc_nbr").isNotNull()).distinct()
-    keys = keys.withColumn("part", F.pmod(F.hash("ctrc_nbr"), F.lit(CONTRACT_PARTS)))
-    cand = _candidate_rows(campaigns).select(
-        "candidate_nbr",
-        "cmpgn_nbr",
-        "cmpgn_nm",
-        *cols,
-        F.explode(F.sequence(F.lit(0), F.lit(CONTRACT_PARTS - 1))).alias("c_part"),
+    keys = keys.withColumn("grams", _contract_grams("ctrc_nbr"))
+    cand = _candidate_rows(campaigns).withColumnRenamed("candidate_nbr", "c_nbr")
+    rows = cand.select("c_nbr", "cmpgn_nbr", "cmpgn_nm", F.col("cmpgn_key").alias("found_key"), *cols)
+
+    indexed = contract_candidates(keys.where(F.size("grams") > 0), _candidate_rows(campaigns))
+    looked_up = indexed.withColumnRenamed("cmpgn_key", "found_key").join(rows, ["c_nbr", "found_key"])
+    plain = keys.where(F.size("grams") == 0).select(
+        "c_nbr", "ctrc_nbr", F.pmod(F.hash("ctrc_nbr"), F.lit(CONTRACT_PARTS)).alias("part")
     )
-    return (
-        keys.join(cand, (keys["c_nbr"] == cand["candidate_nbr"]) & (keys["part"] == cand["c_part"]), "inner")
-        .where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr"))
-        .select("c_nbr", "ctrc_nbr", *cols)
+    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CONTRACT_PARTS - 1))))
+    tested = looked_up.unionByName(plain.join(parts, ["c_nbr", "part"]).drop("part"))
+    return tested.where(contains_like("cmpgn_nbr", "ctrc_nbr") | contains_like("cmpgn_nm", "ctrc_nbr")).select(
+        "c_nbr", "ctrc_nbr", *cols
     )
 
 

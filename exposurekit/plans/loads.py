@@ -28,7 +28,7 @@ from exposurekit.operators import clients as client_ops
 from exposurekit.operators import export as export_ops
 from exposurekit.operators import extract, store
 from exposurekit.operators.campaigns import DEFAULT_NAME_TERMINATOR
-from exposurekit.operators.windows import reporting_window
+from exposurekit.operators.windows import calendar_window, reporting_window
 from exposurekit.plans.batch import build_exposure_batch
 from exposurekit.sources import Tables
 
@@ -145,12 +145,17 @@ def scheduled_load(
     max_history: int,
     run_ts: dt.datetime,
     name_terminator: str = DEFAULT_NAME_TERMINATOR,
+    calendar: DataFrame | None = None,
 ) -> ExposureLoad:
-    """A scheduled load: opted-in clients over the last two complete weeks before ``run_ts``."""
+    """A scheduled load: opted-in clients over the last two complete weeks before ``run_ts``.
+
+    Weeks run from Monday to Sunday, or as a ``calendar`` table says (see ``calendar_windows``).
+    """
     conformed = client_ops.conform_clients(tables.ad_customer, tables.customer_master)
     opted = client_ops.opted_in_accounts(tables.crm_account)
     clients = client_ops.scheduled_clients(conformed, opted)
-    start, end = reporting_window(run_ts.date())
+    day = run_ts.date()
+    start, end = reporting_window(day) if calendar is None else calendar_window(calendar, day)
     return ExposureLoad(spark, tables, table, clients, start, end, load_seq, max_history, run_ts, name_terminator)
 
 

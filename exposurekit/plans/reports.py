@@ -8,12 +8,13 @@ have defaults so a job can be launched with just ``(spark, source_dir)``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exposurekit.operators import audits, campaigns, clients, drops, extract, identity, linear, models, reports
-from exposurekit.operators import name_matching, planning, sampling, streaming_tv
+from exposurekit.operators import audience, audits, campaigns, clients, drops, extract, findings, identity, linear
+from exposurekit.operators import models, name_matching, planning, reach, reports, sampling, store, streaming_tv
 from exposurekit.plans.batch import build_exposure_batch, campaign_matches, exposure_parts
 from exposurekit.sources import Tables
 
@@ -303,3 +304,35 @@ def advertiser_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     return name_matching.advertiser_match_suggestions(
         unresolved_advertiser_list(spark, source_dir), _tables(spark, source_dir).ad_customer
     )
+
+
+def audience_by_second(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where viewers join each ad copy and where they tune away."""
+    return audience.second_by_second_audience(_tables(spark, source_dir).tuning_event)
+
+
+def secret_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One label for each reviewed string that may be a leaked credential."""
+    return findings.labelled_findings(_tables(spark, source_dir).secret_finding)
+
+
+def whole_weeks(period: ReportPeriod) -> list[tuple[dt.date, dt.date]]:
+    """Every range from the start of a week of the period to the end of the same or a later one."""
+    starts = [period.start + dt.timedelta(weeks=i) for i in range(((period.end - period.start).days + 1) // 7)]
+    return [(a, b + dt.timedelta(days=6)) for a in starts for b in starts if a <= b]
+
+
+def reach_for_any_period(
+    spark: SparkSession,
+    source_dir: str,
+    ranges: list[tuple[dt.date, dt.date]] | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Household reach of each client in each range of days, by default all ranges of whole weeks.
+
+    Daily summaries are stored once in the shared folder; the ranges read nothing else.
+    """
+    path = f"{store.shared_dir(spark)}/daily-reach-{uuid.uuid4().hex}"
+    reach.daily_reach(period_exposures(spark, source_dir, period)).write.parquet(path)
+    wanted = spark.createDataFrame(ranges or whole_weeks(period), "range_start date, range_end date")
+    return reach.reach_in_ranges(spark.read.parquet(path), wanted)

@@ -89,6 +89,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_plan": flat_schema(
         "ord_nbr bigint, line_nbr bigint, wk_strt_dt date, pln_impr_cnt bigint, pln_bdgt_amt bigint, eff_end_dt date"
     ),
+    "secret_finding": flat_schema(
+        "rvw_key bigint, cand_txt string, line_txt string, vrdct_txt string, rvw_ts timestamp_ntz"
+    ),
+    "late_tuning": flat_schema(
+        "ad_evnt_key bigint, sbsc_guid_key bigint, ad_tuning_evnt_start_ts timestamp_ntz, arrv_ts timestamp_ntz"
+    ),
+    "late_stream": flat_schema("ad_evnt_key bigint, arrv_ts timestamp_ntz"),
     "sales_order": flat_schema("ord_nbr bigint, eclipse_regn_nm string, ctrc_nbr string, cust_id bigint"),
     "ad_campaign": T.StructType(
         flat_schema(
