@@ -125,7 +125,9 @@ def linear_exposure_rows(tables: Tables, clients: DataFrame, start: dt.date, end
     airings = airing_zone_offset(
         tables.ad_airing.where(F.col("ad_evnt_start_dt").between(F.lit(start), F.lit(end))), tables.ad_zone, zones
     ).drop("syscode")
-    households = linear_household_ids(tables.subscriber, tables.household_link)
+    households = tables.crosswalk(
+        "linear_households", lambda: linear_household_ids(tables.subscriber, tables.household_link)
+    )
 
     seconds = whole_seconds_between("ad_tuning_evnt_start_ts", "ad_tuning_evnt_end_ts")
     rows = (

@@ -156,6 +156,15 @@ def campaign_clients(matches: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def streaming_household_ids(household_link: DataFrame) -> DataFrame:
+    """Distinct ``(sbsc_guid_key, bgid)`` of current household rows; a NULL household id is '-1'."""
+    return (
+        household_link.where(F.col("curr_flg") == "Y")
+        .select("sbsc_guid_key", or_unknown("blockgraph_id").alias("bgid"))
+        .distinct()
+    )
+
+
 def streaming_exposures(
     tables: Tables,
     clients: DataFrame,
@@ -179,15 +188,12 @@ def streaming_exposures(
         home_zip_markets(tables.market),
         home_zip_zones(tables.ad_zone),
     )
-    households = (
-        tables.household_link.where(F.col("curr_flg") == "Y")
-        .select("sbsc_guid_key", or_unknown("blockgraph_id").alias("bgid"))
-        .distinct()
-    )
-    geo = (
-        subscriber_home_geo(tables.subscriber, tables.market, tables.ad_zone, markets, zones)
+    households = tables.crosswalk("streaming_households", lambda: streaming_household_ids(tables.household_link))
+    geo = tables.crosswalk(
+        "subscriber_homes",
+        lambda: subscriber_home_geo(tables.subscriber, tables.market, tables.ad_zone, markets, zones)
         .drop("zip_key")
-        .distinct()
+        .distinct(),
     )
     rows = (
         imps.select(

@@ -8,6 +8,8 @@ path under a root directory (``<root>/<name>.parquet``) or, through
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -155,6 +157,10 @@ class Tables:
             raise KeyError(f"unknown source table {name!r}")
         return read_table(self.spark, self.location(name), name)
 
+    def crosswalk(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A map derived from the tables: the stored one that ``overrides`` names, or else computed now."""
+        return self.spark.table(self.overrides[name]) if name in self.overrides else compute()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

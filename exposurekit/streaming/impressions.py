@@ -60,21 +60,31 @@ def _new_impressions(batch: DataFrame, table_path: str, partition_cols: list[str
     only the partitions the batch touches (short value lists read first) are
     compared, never the whole history.
     """
-    kept = _with_partition_columns(batch.where(is_impression()).dropDuplicates(["ad_evnt_key"]), partition_cols)
+    rows = _with_partition_columns(batch.where(is_impression()), partition_cols)
+    kept = rows.dropDuplicates(["ad_evnt_key"])
     spark = batch.sparkSession
     if _path_exists(spark, table_path):
         stored = spark.read.parquet(table_path)
+        touched = rows.select(*partition_cols).distinct().collect()
         for c in partition_cols:
-            values = [r[0] for r in kept.select(c).distinct().collect()]
-            stored = stored.where(F.col(c).isin(values))
+            stored = stored.where(F.col(c).isin(list({r[c] for r in touched})))
         kept = kept.join(stored.select("ad_evnt_key", *partition_cols), ["ad_evnt_key", *partition_cols], "left_anti")
     return kept
 
 
+def _append(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Append rows to a partitioned table in few files.
+
+    Rows of one partition gather in one task before they are written; a partition over the advisory size
+    is split over several, so a busy day doesn't hold up the batch.
+    """
+    rows.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def append_new_impressions(batch: DataFrame, table_path: str) -> None:
     """Append the batch's new impressions to the table, partitioned by event date."""
     new = _new_impressions(batch, table_path, ["evnt_utc_dt"])
-    new.select(*EVENT_COLUMNS).write.mode("append").partitionBy("evnt_utc_dt").parquet(table_path)
+    _append(new.select(*EVENT_COLUMNS), table_path, ["evnt_utc_dt"])
 
 
 def start_impression_ingest(
@@ -113,7 +123,7 @@ def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: s
     if not touched:
         return
     new = _new_impressions(batch, impressions_path, parts).select(*EVENT_COLUMNS, *parts)
-    new.write.mode("append").partitionBy(*parts).parquet(impressions_path)
+    _append(new, impressions_path, parts)
     hours = spark.createDataFrame(touched, "ts_date date, ts_hour int")
     stored = (
         spark.read.parquet(impressions_path)
@@ -127,7 +137,8 @@ def update_hourly_counts(batch: DataFrame, impressions_path: str, counts_path: s
         F.count_distinct("sbsc_guid_key").alias("households"),
     )
     (
-        counts.write.option("partitionOverwriteMode", "dynamic")
+        counts.hint("rebalance", *parts)
+        .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(*parts)
         .parquet(counts_path)

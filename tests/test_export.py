@@ -56,3 +56,14 @@ def test_latest_load_is_the_highest_number(spark):
     mixed = rows.union(rows.limit(5).withColumn("ld_seq_nbr", rows["ld_seq_nbr"] + 2))
     assert {r.ld_seq_nbr for r in extract.latest_load(mixed).collect()} == {3}
     assert extract.latest_load(rows.limit(0)).count() == 0
+
+
+def test_one_long_value_leaves_the_other_parts_large(spark, scratch_dir):
+    usual = export.format_export(_extract_rows(spark)).where("CAMPAIGN = 'plain'").crossJoin(spark.range(40)).drop("id")
+    long = usual.limit(1).withColumn("SPOT_NAME", usual["SPOT_NAME"].substr(1, 0))
+    long = long.selectExpr(*[c if c != "SPOT_NAME" else "repeat('long ', 8000) AS SPOT_NAME" for c in long.columns])
+    rows = usual.unionByName(long).coalesce(1)
+    info = export.write_export(rows, scratch_dir, 60_000)
+    assert min(info["records_per_file"].values()) == 1 and max(info["records_per_file"].values()) > 200
+    assert len(info["parts"]) < 10 and max(info["parts"].values()) <= 60_000
+    assert export.read_export(spark, scratch_dir).count() == rows.count()

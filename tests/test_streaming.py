@@ -94,3 +94,13 @@ def test_a_table_of_part_files_streams_like_one_file(spark, scratch_dir, data_ro
         parts, single = job(spark, scratch_dir), job(spark, str(data_root / "sf0.001"))
         assert parts.count() == single.count() > 0
         assert parts.exceptAll(single).count() == 0
+
+
+def test_a_batch_leaves_one_file_in_each_small_partition(spark, scratch_dir):
+    events = [_event(i, T0 + dt.timedelta(hours=i % 50)) for i in range(2000)]
+    batch = spark.createDataFrame(events, SCHEMAS["stream_event"]).repartition(6)
+    imps, hours, counts = (Path(scratch_dir) / name for name in ("imps", "hours", "counts"))
+    jobs.append_new_impressions(batch, str(imps))
+    jobs.update_hourly_counts(batch, str(hours), str(counts))
+    assert len(_files(imps)) == len(list(imps.glob("evnt_utc_dt=*"))) == 3
+    assert len(_files(hours)) == len(list(hours.glob("*/ts_hour=*"))) == len(_files(counts)) == 50
