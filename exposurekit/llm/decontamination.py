@@ -1,27 +1,25 @@
 """Find benchmark passages in training documents by winnowing.
 
 Both sides keep the smallest gram hash of every sliding window, so two texts that share a run of
-``window`` words share a fingerprint there. Documents are matched against the benchmark's fingerprints
-first; hits are then extended to whole windows and confirmed. The benchmark is handled in blocks of
-bounded size, one after another over the same rows, so no document text is ever shuffled.
+``window`` words share a fingerprint there. A filter of fixed size over the benchmark's fingerprints picks
+the document windows worth a look; these are joined with the benchmark's windows, and hits grow together
+to spans. No document text is shuffled, and no benchmark text leaves the tasks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows
-from exposurekit.llm.scanning import ALPHANUMERIC, Words, scan_words, spans, window_hashes, window_minima
-
-#: Benchmark text bytes that are sent to the tasks at once.
-BLOCK_BYTES = 8 << 20
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+from exposurekit.llm.bit_filter import collect_filter, may_hold
+from exposurekit.llm.scanning import ALPHANUMERIC, Words, scan_words, window_hashes, window_minima
 
 
 def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,108 +35,77 @@ def _winnowed(words: Words, length: int, gram: int) -> np.ndarray:
     return window_minima(window_hashes(words.hash, gram), length - gram + 1)
 
 
-@dataclass(frozen=True)
-class BenchmarkBlock:
-    """Fingerprints and windows of some benchmark items, sorted for lookup.
+def _benchmark_windows(length: int, gram: int):
+    """Every window of each item, with its fingerprint. An item of fewer words is one window of its own size."""
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text", 4 << 20):
+            words = scan_words(text_bytes(piece), ALPHANUMERIC)
+            sizes = np.minimum(np.bincount(words.text, minlength=piece.num_rows), length)
+            for size in sorted({int(s) for s in sizes if s}):
+                start, window = _windows(words, size)
+                own = sizes[words.text[start]] == size
+                start, window = start[own], window[own]
+                low = _winnowed(words, length, gram)[start] if size == length else window
+                yield record_batch(
+                    size=np.full(len(start), size, np.int32),
+                    fingerprint=low.view(np.int64),
+                    window=window.view(np.int64),
+                    item=piece.column("doc_id").take(pa.array(words.text[start])),
+                )
+
+    return rows
 
-    ``windows`` maps a window length to window hashes and the item each comes from. Items shorter than
-    a window are one window of their own length.
-    """
 
-    fingerprints: np.ndarray
-    windows: dict[int, tuple[np.ndarray, np.ndarray]]
-    items: list[str | None]
-
-    @classmethod
-    def of(cls, items: list[str | None], texts: list[bytes], length: int, gram: int) -> BenchmarkBlock:
-        words = scan_words(texts, ALPHANUMERIC)
-        sizes = np.bincount(words.text, minlength=len(texts))
-        windows = {}
-        for size in sorted({int(min(s, length)) for s in sizes if s}):
-            start, hashes = _windows(words, size)
-            owner = words.text[start]
-            own = (sizes[owner] == size) | (size == length)
-            pairs = np.unique(np.stack([hashes[own], owner[own].astype(np.uint64)]), axis=1)
-            windows[size] = (pairs[0], pairs[1].astype(np.int64))
-        start = _windows(words, length)[0]
-        return cls(np.unique(_winnowed(words, length, gram)[start]), windows, items)
-
-
-def _lookup(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values a sorted table holds."""
-    if not len(table):
-        return np.zeros(len(values), bool)
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
-
-
-def _hits(words: Words, block: BenchmarkBlock, length: int, gram: int) -> Iterator[tuple]:
-    """Window starts, their length, and the benchmark items of each."""
-    for size, (hashes, owner) in block.windows.items():
-        start, found = _windows(words, size)
-        if size == length:
-            low = _winnowed(words, length, gram)[start]
-            fresh = np.ones(len(low), bool)
-            fresh[1:] = low[1:] != low[:-1]
-            near = _lookup(block.fingerprints, low[fresh])[np.cumsum(fresh) - 1]
-            start, found = start[near], found[near]
-        same = _lookup(hashes, found)
-        start, found = start[same], found[same]
-        a, b = np.searchsorted(hashes, found), np.searchsorted(hashes, found, "right")
-        yield start, size, a, b, owner
-
-
-def _mark(block: BenchmarkBlock, length: int, gram: int):
+def _likely_windows(length: int, gram: int, sizes: list[int], bits: np.ndarray):
+    """Per document, its number of words and the windows whose fingerprint may be one of the benchmark's."""
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        row = (context.partitionId() if context else 0) << 33
         for piece in slices(batches, "text", 4 << 20):
             words = scan_words(text_bytes(piece), ALPHANUMERIC)
             bounds = words.bounds(piece.num_rows)
-            change = np.zeros(len(words.hash) + 1, np.int64)
-            items = [set(x or ()) for x in piece.column("items").to_pylist()]
-            for i, found in enumerate(piece.column("hit").to_pylist()):
-                for span in found or ():
-                    change[bounds[i] + span["start"]] += 1
-                    change[bounds[i] + span["end"]] -= 1
-            for start, size, a, b, owner in _hits(words, block, length, gram):
-                np.add.at(change, start, 1)
-                np.add.at(change, start + size, -1)
-                found = np.unique(np.stack([words.text[start], a, b]), axis=1)
-                for text, low, high in found.T.tolist():
-                    items[text].update(block.items[o] for o in owner[low:high].tolist())
-            opened, closed = spans(np.cumsum(change[:-1]) > 0, words.text)
-            cut = np.searchsorted(opened, bounds)
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint64), 0)]
+            for size in sizes:
+                start, window = _windows(words, size)
+                low = _winnowed(words, length, gram)[start] if size == length else window
+                near = may_hold(bits, low)
+                found.append((start[near], window[near], size))
+            start, window = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            size = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
+            order = np.argsort(start, kind="stable")
+            start, window, size = start[order], window[order], size[order]
+            first = start - bounds[words.text[start]]
             yield record_batch(
                 doc_id=piece.column("doc_id"),
-                text=piece.column("text"),
+                row=row + np.arange(piece.num_rows),
                 n_words=np.diff(bounds).astype(np.int64),
-                hit=pa.array(
-                    [
-                        [
-                            {"start": s, "end": e}
-                            for s, e in zip((opened[a:b] - o).tolist(), (closed[a:b] - o).tolist(), strict=True)
-                        ]
-                        for a, b, o in zip(cut[:-1].tolist(), cut[1:].tolist(), bounds.tolist())
-                    ],
-                    _SPANS,
+                windows=pa.ListArray.from_arrays(
+                    np.searchsorted(start, bounds).astype(np.int32),
+                    pa.StructArray.from_arrays(
+                        [pa.array(first), pa.array(size.astype(np.int32)), pa.array(window.view(np.int64))],
+                        ["start", "size", "window"],
+                    ),
                 ),
-                items=pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string())),
             )
+            row += piece.num_rows
 
     return rows
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, length: int, gram: int) -> Iterator[BenchmarkBlock]:
-    rows = benchmark.select(
-        benchmark[id_col].cast("string").alias("item"), benchmark[text_col].cast("string").alias("text")
-    )
-    items, texts, held = [], [], 0
-    for row in rows.where("text IS NOT NULL").toLocalIterator():
-        items.append(row["item"])
-        texts.append(row["text"].encode())
-        held += len(texts[-1])
-        if held > BLOCK_BYTES:
-            yield BenchmarkBlock.of(items, texts, length, gram)
-            items, texts, held = [], [], 0
-    yield BenchmarkBlock.of(items, texts, length, gram)
+def _joined(spans: Column) -> Column:
+    """Sorted spans, with those that overlap or touch made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(
+            (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"]),
+            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown)),
+        ).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
 
 
 def benchmark_hits(
@@ -158,19 +125,42 @@ def benchmark_hits(
     word ranges, ``n_hit``, the sorted ids of matching ``items``, and ``contaminated``. A null text has no
     words. Items without an id mark words but are not listed.
     """
+    spark = documents.sparkSession
+    base = f"{spark.sparkContext.getCheckpointDir()}/benchmark-hits-{uuid.uuid4().hex}"
+    items = text_rows(benchmark, item_col, item_text_col).withColumn("doc_id", F.col("doc_id").cast("string"))
+    items.mapInArrow(
+        _benchmark_windows(window, gram), "size int, fingerprint bigint, window bigint, item string"
+    ).distinct().write.parquet(f"{base}/benchmark")
+    known = spark.read.parquet(f"{base}/benchmark")
+    sizes = sorted(row["size"] for row in known.select("size").distinct().collect())
+
     rows = text_rows(documents, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    kind = (
-        f"doc_id {id_type}, text string, n_words bigint, "
-        "hit array<struct<start:bigint,end:bigint>>, items array<string>"
-    )
-    found = rows.select(
-        "*",
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.array().cast("array<struct<start:bigint,end:bigint>>").alias("hit"),
-        F.array().cast("array<string>").alias("items"),
+    rows.mapInArrow(
+        _likely_windows(window, gram, sizes, collect_filter(known, F.col("fingerprint"))),
+        f"doc_id {id_type}, row bigint, n_words bigint, windows array<struct<start:bigint,size:int,window:bigint>>",
+    ).write.parquet(f"{base}/documents")
+    marked = spark.read.parquet(f"{base}/documents")
+
+    owners = known.groupBy("size", "window").agg(F.collect_set("item").alias("items"))
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    found = (
+        marked.select("row", F.inline("windows"))
+        .join(owners, ["size", "window"])
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"))
+        .select("row", _joined(F.col("spans")).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     )
-    for block in _blocks(benchmark, item_col, item_text_col, window, gram):
-        found = found.mapInArrow(_mark(block, window, gram), kind)
     n_hit = F.aggregate("hit", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    return found.select("doc_id", "n_words", "hit", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
+    return (
+        spark.read.parquet(f"{base}/documents")
+        .drop("windows")
+        .join(found, "row", "left")
+        .withColumns(
+            {
+                "hit": F.coalesce("hit", F.array().cast("array<struct<start:bigint,end:bigint>>")),
+                "items": F.coalesce("items", F.array().cast("array<string>")),
+            }
+        )
+        .select("doc_id", "n_words", "hit", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
+    )

@@ -16,10 +16,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows, whole_groups
+from exposurekit.llm.bit_filter import collect_filter, may_hold
 from exposurekit.llm.scanning import WordRule, mix, scan_words, window_hashes
 from exposurekit.llm.simhash import join_trees
 from exposurekit.operators.graph import connected_components
@@ -42,8 +43,6 @@ BLOCK_SETS = 1024
 BLOCK_NGRAMS = 4 << 20
 #: Holders of an n-gram in a cluster up to which they are paired one by one.
 _FEW = 64
-#: Bits of the filter that keeps texts outside all clusters from being shuffled: 8 MiB.
-FILTER_BITS = 1 << 26
 
 
 def ngram_sets(texts: list[bytes | None], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -298,29 +297,17 @@ def _candidates(marked: DataFrame, percent: int, path: str) -> DataFrame:
     return pairs.select("a", "b").union(stars.select("key", "first")).distinct()
 
 
-def _bit(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
-
-
 def _within(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows whose id is, or looks like, a member's ``key``, found by a filter of fixed size."""
-    bit = _bit("key")
-    found = members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    parts = {row["bucket"] - 1: np.frombuffer(row["bits"], np.uint8) for row in found.collect()}
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for bucket, part in parts.items():
-        bits[bucket] = part
-    bits = bits.ravel()
+    """Rows whose id is, or looks like, a member's ``key``."""
+    bits = collect_filter(members, F.xxhash64("key"))
 
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("bit").to_numpy() - 1
-            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            yield batch.filter(pa.array(may_hold(bits, batch.column("hash").to_numpy())))
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("*", _bit("doc_id").alias("bit")).mapInArrow(kept, f"doc_id {id_type}, text string, bit bigint")
+    hashed = rows.select("*", F.xxhash64("doc_id").alias("hash"))
+    return hashed.mapInArrow(kept, f"doc_id {id_type}, text string, hash bigint")
 
 
 def similar_texts(

@@ -4,7 +4,8 @@ Fingerprints within the distance share at least two of five bit blocks when that
 less. Each pair of blocks therefore deals the distinct fingerprints into small buckets. A bucket keeps
 its fingerprints as 64 bit planes of 64 entries a word. One pass over the planes updates the distances
 of 64 pairs at a time in carry-save counters, and words whose entries have all left the radius are
-dropped on the way. A bucket returns a spanning forest of its links, never all pairs.
+dropped on the way. A bucket returns a spanning forest of its links, never all pairs. A large bucket is
+compared block by block, each pair of blocks in a task of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from exposurekit.llm.batches import record_batch, slices, text_bytes, text_rows,
 from exposurekit.operators.graph import connected_components
 
 _PIECE = 1 << 16
+#: Fingerprints that one task compares with each other; larger buckets are cut into blocks of this size.
+BLOCK = 8192
 _ALL = np.uint64((1 << 64) - 1)
 
 
@@ -144,6 +147,16 @@ def block_masks(radius: int) -> list[int]:
     return [a | b for a, b in combinations(parts, 2)]
 
 
+def _in_blocks(entries: DataFrame) -> DataFrame:
+    """``entries`` with large buckets cut into blocks, and a smaller bucket for each pair of blocks."""
+    large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)))
+    buckets = F.when(F.col("blocks").isNull(), F.array("bucket")).otherwise(pairs)
+    return entries.join(large, "bucket", "left").select(F.explode(buckets).alias("bucket"), "fingerprint", "first_id")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -161,7 +174,7 @@ def near_duplicate_groups(
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     id_type = distinct.schema["first_id"].dataType.simpleString()
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in block_masks(max_bits)])
-    edges = (
+    entries = (
         distinct.where("first_id IS NOT NULL")
         .select("fingerprint", "first_id", F.explode(masks).alias("mask"))
         .select(
@@ -169,6 +182,9 @@ def near_duplicate_groups(
             "fingerprint",
             "first_id",
         )
+    )
+    edges = (
+        _in_blocks(entries)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_forest(max_bits), f"a {id_type}, b {id_type}")

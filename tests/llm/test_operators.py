@@ -216,6 +216,9 @@ def test_benchmark_runs_are_found_whole(spark, corpus, documents, nothing):
         want[i] = (len(words), sum(hit), sorted(found - {None}))
     result = benchmark_hits(documents, benchmark, window=6, gram=3).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in result} == want
+    for row in result:
+        assert sum(end - start for start, end in row["hit"]) == row.n_hit
+        assert all(a["end"] < b["start"] for a, b in zip(row["hit"], row["hit"][1:]))
     assert benchmark_hits(nothing, benchmark).count() == 0
     assert benchmark_hits(documents, benchmark.where("false")).where("contaminated").count() == 0
 
