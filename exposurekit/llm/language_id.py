@@ -117,7 +117,7 @@ def learn_languages(
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
-        for piece in slices(batches, "text", 4 << 20):
+        for piece in slices(batches, "text", 1 << 20):
             grams, offsets = _grams(text_bytes(piece))
             langs = np.array(piece.column("lang").to_pylist(), object)
             of = np.repeat(np.arange(len(langs)), np.diff(offsets))
@@ -143,7 +143,7 @@ def _predict(rows: DataFrame, languages: LanguageFilter) -> DataFrame:
     names = np.array([*languages.languages, UNDETERMINED], object)
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text", 2 << 20):
+        for piece in slices(batches, "text", 1 << 20):
             letters = piece.column("letters").fill_null(False).to_numpy(zero_copy_only=False)
             if len(languages.languages):
                 share = languages.shares(text_bytes(piece))

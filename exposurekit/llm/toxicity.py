@@ -13,7 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
 
 import numpy as np
@@ -84,7 +84,8 @@ def plain(text: str | None) -> str:
 class ClauseGrammar:
     """Insult weights by word and by stem (with a trailing ``*``), and what each clause kind counts.
 
-    ``threat`` is the weight of a threat at someone. ``scale`` is the evidence at which a document's score
+    ``threat`` is the weight of a threat at someone by a usual verb; ``threats`` has further verbs, with
+    weights of their own. ``scale`` is the evidence at which a document's score
     reaches ``AT_SCALE``.
     """
 
@@ -92,24 +93,28 @@ class ClauseGrammar:
     counts: dict[str, float] = field(default_factory=dict)
     scale: float = 0.1
     threat: float = 0.9
+    threats: dict[str, float] = field(default_factory=dict)
 
     def _insult(self, word: str) -> float:
         return max(self.insults.get(word, 0.0), self.insults.get(word[:STEM] + "*", 0.0))
 
+    def _threatens(self, words: Iterable[str]) -> bool:
+        return not (_THREATS.isdisjoint(words) and self.threats.keys().isdisjoint(words))
+
     def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
         """Kind, word and weight of every insult, and of every threat at someone, by its verb."""
         for clause in _CLAUSES.split(text):
             words = _WORDS.findall(clause)
             insults = {w: weight for w in words if (weight := self._insult(w))}
-            if not insults and _THREATS.isdisjoint(words):
+            if not insults and not self._threatens(words):
                 continue
             state, verb, found = _START, "", []
             for word in words:
-                symbol = _SYMBOLS.get(word)
+                symbol = _SYMBOLS.get(word) or ("threat" if word in self.threats else None)
                 state = _STEPS[state, symbol]
                 verb = word if symbol == "threat" else verb
                 if state[1] == "threatened":
-                    found.append((state[0], verb, self.threat))
+                    found.append((state[0], verb, self.threats.get(verb, self.threat)))
                 if word in insults:
                     found.append((state[0], word, insults[word]))
             for scope, word, weight in found:
@@ -122,7 +127,7 @@ class ClauseGrammar:
         patterns = set(words)
         patterns |= {w[:STEM] + "*" for w in patterns}
         found = dict.fromkeys(KINDS, 0.0)
-        if self.insults.keys().isdisjoint(patterns) and _THREATS.isdisjoint(patterns):
+        if self.insults.keys().isdisjoint(patterns) and not self._threatens(patterns):
             return found
         strongest: dict[str, str] = {}
         weights: dict[str, float] = {}
@@ -145,6 +150,11 @@ KINDS = ["qualified", "plain", "aimed"]
 AT_SCALE = 0.3
 #: Counts documents with a threat among the patterns; no word looks like it.
 _THREAT_PATTERN = "!"
+#: Ends the pattern of a word that stands right before a target, as in "murder you".
+_AT_TARGET = ">"
+#: Least weight of a further threat verb. Chance puts many words before a target, so it takes more evidence.
+_LEAST_THREAT = 0.4
+_TARGETS = frozenset(CONTEXT["target"] + CONTEXT["object"])
 
 
 def lower_bound(hits: F.Column, total: F.Column, z: float = 3.0) -> F.Column:
@@ -154,6 +164,15 @@ def lower_bound(hits: F.Column, total: F.Column, z: float = 3.0) -> F.Column:
     return (share + z * z / (2 * total) - z * spread) / (1 + z * z / total)
 
 
+def _before_targets(text: str) -> set[str]:
+    """Patterns of the words that stand right before a target in their clause, and have no role yet."""
+    found = set()
+    for clause in _CLAUSES.split(text):
+        words = _WORDS.findall(clause)
+        found |= {a + _AT_TARGET for a, b in zip(words, words[1:]) if b in _TARGETS and a not in _SYMBOLS}
+    return found
+
+
 def learn_grammar(
     documents: DataFrame,
     labels: DataFrame,
@@ -161,14 +180,14 @@ def learn_grammar(
     text_col: str = "text",
     label_col: str = "toxic",
     max_documents: int = 40_000,
-    max_insults: int = 20_000,
     least_weight: float = 0.25,
 ) -> ClauseGrammar:
     """Fit a grammar on at most ``max_documents`` labelled rows, taken by the hash of their id.
 
     A word or stem is an insult if the share of toxic documents among those that use it is at least
     ``least_weight`` with confidence. A threat weighs as much as the share of toxic documents among those
-    that threaten someone, where its default weight counts as two documents. Rows without a label are ignored.
+    that threaten someone, where its default weight counts as two documents. A word that is far more
+    toxic right before a target than elsewhere is a further threat verb, and no insult. Rows without a label are ignored.
     """
     chosen = (
         labels.where(labels[label_col].isNotNull())
@@ -191,6 +210,7 @@ def learn_grammar(
                 text = plain(text)
                 words = set(_WORDS.findall(text))
                 seen[label > 0].update(words | {w[:STEM] + "*" for w in words if len(w) > STEM})
+                seen[label > 0].update(_before_targets(text))
                 if not _THREATS.isdisjoint(words) and any(kind == "aimed" for kind, *_ in threats.matches(text)):
                     seen[label > 0][_THREAT_PATTERN] += 1
             both = list(seen[0] | seen[1])
@@ -211,12 +231,20 @@ def learn_grammar(
             F.when(is_threat, threat_weight).otherwise(lower_bound(F.col("toxic"), F.col("total"))).alias("weight"),
         )
         .where(is_threat | (F.col("weight") >= least_weight))
-        .orderBy(is_threat.desc(), F.desc("weight"), "pattern")
-        .limit(max_insults + 1)
     )
+    # The sample bounds the number of patterns.
     insults = {row["pattern"]: row["weight"] for row in patterns.collect()}
     threat = insults.pop(_THREAT_PATTERN, threats.threat)
-    grammar = ClauseGrammar(dict(list(insults.items())[:max_insults]), threat=threat)
+    aimed = {p[:-1]: insults.pop(p) for p in list(insults) if p.endswith(_AT_TARGET)}
+    verbs = {
+        word: weight for word, weight in aimed.items() if weight >= max(_LEAST_THREAT, 1.5 * insults.get(word, 0))
+    }
+    for word in verbs:
+        own = insults.pop(word, None)
+        # A stem that rests on this word alone goes with it.
+        if own is not None and insults.get(word[:STEM] + "*") == own:
+            del insults[word[:STEM] + "*"]
+    grammar = ClauseGrammar(insults, threat=threat, threats=verbs)
 
     def weighed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 8 << 20):
@@ -248,7 +276,7 @@ def calibrated(grammar: ClauseGrammar, judged: np.ndarray) -> ClauseGrammar:
             at = int(quality.argmax())
             scale = (total[order][at] + following[at]) / 2
             best = (quality[at], dict(zip(KINDS, (qualified, 1.0, aimed), strict=True)), float(scale))
-    return ClauseGrammar(grammar.insults, best[1], best[2], grammar.threat)
+    return replace(grammar, counts=best[1], scale=best[2])
 
 
 def score_toxicity(

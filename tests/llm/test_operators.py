@@ -337,6 +337,23 @@ def test_toxic_clauses_raise_the_score(spark, nothing):
     assert score_toxicity(nothing, learn_grammar(table, judged.where("false"))).count() == 0
 
 
+def test_threat_verbs_are_learned_from_labels(spark):
+    # Made-up threats with a verb that the grammar does not know, which also stands in harmless texts.
+    rng = random.Random(7)
+    words = [f"{a}{b}" for a in ("lor", "mip", "tas", "vek") for b in ("an", "el", "ir", "os", "um")]
+    rows, labels = [], []
+    for i in range(400):
+        text = [*rng.choices(words, k=30), rng.choice(words), "you"]
+        if i % 2:
+            text[9:9] = ["we", "will", "murder", "you"] if i % 4 == 1 else ["we", "will", "see", "a", "murder", "of", "crows"]
+        rows.append((i, " ".join(text) + "."))
+        labels.append((i, int(i % 4 == 1)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    grammar = learn_grammar(table, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert "murder" in grammar.threats
+    assert grammar.score("Tonight we will murder you.") >= 0.3 > grammar.score("It was a murder in the old town.")
+
+
 def test_clauses_are_read_in_order():
     # The insult is a made-up word, and all sentences are made up for the test.
     grammar = ClauseGrammar({"grobnik": 0.9})
