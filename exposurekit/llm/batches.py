@@ -32,6 +32,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
+    # A worker lives on after its task; what Arrow holds for later batches would add up with the next stage.
+    pa.default_memory_pool().release_unused()
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

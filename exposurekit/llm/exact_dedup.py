@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from exposurekit.llm.batches import record_batch, slices
 
 #: Text bytes that one hash table holds.
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 24 << 20
 _FAN_OUT = 16
 _ENTRY_BYTES = 200
 
@@ -35,7 +35,7 @@ def _merge(entry: list, last, rest, size: int) -> None:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
-    for piece in slices(batches, "text", 8 << 20):
+    for piece in slices(batches, "text", 2 << 20):
         yield from zip(*(c.to_pylist() for c in piece.columns), strict=True)
 
 
@@ -115,7 +115,7 @@ def _grouped(merge, with_text: bool):
         for row in merge(_rows(noted())):
             held.append(row)
             size += len(row[1]) if with_text else 0
-            if len(held) == 10_000 or size > 8 << 20:
+            if len(held) == 10_000 or size > 4 << 20:
                 yield batch_of(held)
                 held, size = [], 0
         if held:

@@ -137,8 +137,8 @@ def learn_languages(
     )
 
 
-def _predict(rows: DataFrame, languages: LanguageFilter) -> DataFrame:
-    """``kept, lang_pred, score`` from rows ``kept, text``; ``kept`` is of any type."""
+def _predict(rows: DataFrame, languages: LanguageFilter, with_text: bool = False) -> DataFrame:
+    """``kept, lang_pred, score`` from rows ``kept, text``; ``kept`` is of any type. ``with_text`` returns the texts too."""
     rows = rows.select("kept", "text", F.col("text").rlike(r"\p{L}").alias("letters"))
     names = np.array([*languages.languages, UNDETERMINED], object)
 
@@ -152,13 +152,15 @@ def _predict(rows: DataFrame, languages: LanguageFilter) -> DataFrame:
             else:
                 best, score = np.zeros(len(letters), np.int64), np.zeros(len(letters))
             yield record_batch(
+                **({"text": piece.column("text")} if with_text else {}),
                 kept=piece.column("kept"),
                 lang_pred=pa.array(names[best].tolist(), pa.string()),
                 score=pa.array(np.where(letters, score, 0.0), pa.float64()),
             )
 
     kind = rows.schema["kept"].dataType.simpleString()
-    return rows.mapInArrow(predicted, f"kept {kind}, lang_pred string, score double")
+    text = "text string, " if with_text else ""
+    return rows.mapInArrow(predicted, f"{text}kept {kind}, lang_pred string, score double")
 
 
 def predict_languages(
@@ -189,12 +191,13 @@ def in_languages(
     text = documents[text_col].cast("string")
     if not languages.languages:
         return documents.where(text.rlike(r"\p{L}"))
-    row = F.struct(*(documents[c].alias(f"c{i}") for i, c in enumerate(documents.columns)))
-    found = _predict(documents.select(row.alias("kept"), text.alias("text")), languages)
+    others = [c for c in documents.columns if c != text_col]
+    rest = F.struct(F.lit(0).alias("always"), *(documents[c].alias(f"c{i}") for i, c in enumerate(others)))
+    found = _predict(documents.select(rest.alias("kept"), text.alias("text")), languages, with_text=True)
     known = found.where(F.col("lang_pred") != UNDETERMINED)
     if wanted is not None:
         known = known.where(F.col("lang_pred").isin(*wanted))
-    own = {c: F.col("kept").getField(f"c{i}") for i, c in enumerate(documents.columns)}
+    own = {c: F.col("kept").getField(f"c{i}") for i, c in enumerate(others)} | {text_col: F.col("text")}
     if lang_col in own:
         own[lang_col] = F.coalesce(own[lang_col], "lang_pred")
-    return known.select(*(value.alias(c) for c, value in own.items()))
+    return known.select(*(own[c].alias(c) for c in documents.columns))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from exposurekit.llm.batches import record_batch, slices, text_rows
-from exposurekit.llm.tokenizing import read_definition, word_tokenizer
+from exposurekit.llm.tokenizing import MAX_WORDS, read_definition, word_tokenizer
 
 #: Tokens packed together; this bounds a task's memory.
 BLOCK_TOKENS = 4 << 20
@@ -133,18 +133,20 @@ def pack_documents(
     text_col: str = "text",
     capacity: int = 2048,
     end_id: int = 1,
+    max_words: int = MAX_WORDS,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; a null or empty text is that id alone. Returns a row
     per piece: ``doc_id``, ``start`` in the document, ``length``, the piece's ``ids``, their ``ids_crc32`` as
     little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id``, and ``offset`` in the sequence.
+    A worker remembers ``max_words`` words; fewer take less memory and more time.
     """
     definition = read_definition(tokenizer_path)
     rows = text_rows(documents, id_col, text_col)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition)
+        tokenizer = word_tokenizer(definition, max_words)
         number = TaskContext.get().partitionId() << 36
         ids, tokens, held = [], [], 0
 

@@ -57,7 +57,8 @@ class _Memo(dict):
 class WordTokenizer:
     """Encodes texts as arrays of token ids, by the tokenizer described in ``definition`` (its JSON)."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, max_words: int = MAX_WORDS) -> None:
+        self.max_words = max_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -128,7 +129,7 @@ class WordTokenizer:
             return np.empty(0, np.uint32)
         if _UNSURE_SPACE.search(text) or any(s in text for s in self.special):
             return np.array(self._encode(text), np.uint32)
-        if len(self.slots) > MAX_WORDS:
+        if len(self.slots) > self.max_words:
             self._forget()
         words = np.array(list(map(self.slots.__getitem__, self._split(text))), np.int64)
         self._learn()
@@ -139,9 +140,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, max_words: int = MAX_WORDS) -> WordTokenizer:
     """One tokenizer per worker process, which keeps its words from task to task."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, max_words)
 
 
 def read_definition(path: str) -> str:
