@@ -71,8 +71,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack what is left into training sequences, with a small word store, as workers keep memory of earlier stages."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000)
 
 
 STAGES = [
