@@ -282,15 +282,20 @@ def order_delivery(spark: SparkSession, source_dir: str, period: ReportPeriod =
     return planning.order_delivery_vs_plan(_tables(spark, source_dir), clients_of_orders, period.start, period.end)
 
 
-def lift_controls(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Weighted control groups for measuring each client's advertising lift."""
-    households = planning.household_activity(
+def active_households(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Home market and active weeks of every known household over the period."""
+    return planning.household_activity(
         linear_household_ids(spark, source_dir),
         subscriber_home_geo(spark, source_dir),
         _tables(spark, source_dir).tuning_event,
         period.start,
         period.end,
     )
+
+
+def lift_controls(spark: SparkSession, source_dir: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Weighted control groups for measuring each client's advertising lift."""
+    households = active_households(spark, source_dir, period)
     return planning.lift_control_groups(period_exposures(spark, source_dir, period), households)
 
 
