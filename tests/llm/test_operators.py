@@ -28,6 +28,7 @@ from exposurekit.llm.simhash import linked, near_duplicate_groups
 from exposurekit.llm.substring_dedup import remove_repeated_passages
 from exposurekit.llm.token_files import read_token_files, write_token_files
 from exposurekit.llm.toxicity import ClauseGrammar, learn_grammar, score_toxicity
+from exposurekit.operators.findings import labelled_findings
 
 WORDS = ["a", "b", "cc", "é", "dd"]
 
@@ -394,11 +395,31 @@ def test_forest_drops_false_secrets(spark, nothing):
         rows.append((i, f'set token = "{key}" now' if i % 2 else f"see page {path} there"))
     rows += [(900, None), (901, "")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
-    labelled = find_candidates(table.where("doc_id < 120")).withColumn("secret", F.col("doc_id") % 2)
-    found = scan_secrets(table, learn_secrets(labelled)).collect()
+    strings = F.regexp_extract("text", "([0-9a-f]{40}|/usr[^ ]*)", 1)
+    labelled = table.where("doc_id < 120").select(
+        strings.alias("cand_txt"), F.col("text").alias("line_txt"), (F.col("doc_id") % 2 == 1).alias("is_secret")
+    )
+    model = learn_secrets(labelled, table)
+    found = scan_secrets(table, model).collect()
     assert len(found) == 200
     assert all(r.is_secret == (r.doc_id % 2 == 1) for r in found)
-    assert scan_secrets(nothing, learn_secrets(labelled)).count() == 0
+    assert scan_secrets(nothing, model).count() == 0
+    unjudged = scan_secrets(table, learn_secrets(labelled.where("false"), nothing)).collect()
+    assert len(unjudged) == 200 and {r.is_secret for r in unjudged} == {None}
+
+
+def test_reviews_teach_which_strings_are_secrets(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    reviewed = labelled_findings(spark.read.parquet(f"{data_root}/sf0.1/secret_finding.parquet"))
+    held_out = F.crc32(F.col("cand_txt").cast("binary")) % 4 == 2
+    model = learn_secrets(reviewed.where(~held_out), documents)
+    lines = reviewed.where(held_out & F.col("line_txt").isNotNull())
+    lines = lines.select(F.struct("cand_txt", "is_secret").alias("review"), "line_txt")
+    found = scan_secrets(lines, model, "review", "line_txt").select("doc_id.*", "candidate", "probability")
+    found = found.selectExpr("cand_txt", "is_secret AS truth", "candidate", "probability >= 0.5 AS said").where("contains(candidate, cand_txt)").collect()
+    # About a tenth of the reviews are mistaken, so no judge can do much better.
+    assert len(found) > 600
+    assert sum(r.truth == r.said for r in found) / len(found) > 0.85
 
 
 def test_every_secret_of_a_word_is_a_candidate(spark):
@@ -414,6 +435,23 @@ def test_every_secret_of_a_word_is_a_candidate(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = find_candidates(table).orderBy("doc_id", "candidate").collect()
     assert [(r.doc_id, r.word, r.candidate) for r in found] == [
-        (0, 0, one), (0, 0, two), (1, 0, one), (1, 0, two), (2, 1, one), (3, 0, "password=hunter22xyz"), (4, 0, texts[4])
+        (0, 0, one), (0, 0, two), (1, 0, one), (1, 0, two), (2, 1, one), (3, 0, "hunter22xyz"), (4, 0, texts[4])
     ]
-    assert [r.secret_word for r in found[:5]] == [1, 0, 0, 0, 1]
+    assert ["token" in r.near for r in found[:5]] == [True, False, False, False, True]
+    assert [r.near[-1:] for r in found[5:]] == [["password"], []]
+
+
+def test_passwords_and_odd_strings_are_candidates(spark):
+    # The passwords are made up for the test.
+    texts = {
+        "password: Sommer-Garten! now": ["Sommer-Garten!"],
+        'the "apiKey": "okafor-Casino&Resort-51!", ok': ["okafor-Casino&Resort-51!"],
+        "login with b1ueH0use until Friday": ["b1ueH0use"],
+        "postgres://report:dRG8qUNv9ZBH@db.example.com:5432/tv": ["dRG8qUNv9ZBH"],
+        "write to someone@mail1.example.com, please": [],
+        "Geschwindigkeitsbegrenzung is a long word": [],
+    }
+    rows = [(i, text) for i, text in enumerate(texts)]
+    found = find_candidates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    for i, text in rows:
+        assert [r.candidate for r in found if r.doc_id == i] == texts[text]
