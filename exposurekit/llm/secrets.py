@@ -58,7 +58,8 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """One row per candidate: ``doc_id``, ``word`` (its place among the words), ``candidate, assigned, near``.
 
     A match of ``CANDIDATE`` is one if it mixes letters with digits, or is the value in ``name = value`` or
-    ``name: value``; from 16 characters on, digits alone or capitals inside also do. A word can have several. ``near`` lists the words shortly before it.
+    ``name: value``; from 16 characters on, digits alone or capitals inside also do. A word can have several.
+    ``near`` lists the words shortly before it.
     Hosts of mail addresses are left out. Null and empty texts have none. Repeated rows each yield their candidates.
     """
     text = documents[text_col].cast("string")

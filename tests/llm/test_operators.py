@@ -416,7 +416,8 @@ def test_reviews_teach_which_strings_are_secrets(spark, data_root):
     lines = reviewed.where(held_out & F.col("line_txt").isNotNull())
     lines = lines.select(F.struct("cand_txt", "is_secret").alias("review"), "line_txt")
     found = scan_secrets(lines, model, "review", "line_txt").select("doc_id.*", "candidate", "probability")
-    found = found.selectExpr("cand_txt", "is_secret AS truth", "candidate", "probability >= 0.5 AS said").where("contains(candidate, cand_txt)").collect()
+    found = found.selectExpr("cand_txt", "is_secret AS truth", "candidate", "probability >= 0.5 AS said")
+    found = found.where("contains(candidate, cand_txt)").collect()
     # About a tenth of the reviews are mistaken, so no judge can do much better.
     assert len(found) > 600
     assert sum(r.truth == r.said for r in found) / len(found) > 0.85
