@@ -1,6 +1,6 @@
 """Link texts that share most of their word n-grams, by adaptive multi-match prefixes.
 
-All n-grams have one order, the rarest first, from a table of counts of fixed size. Two sets that are
+All n-grams have one order, the rarest first, from a table of counts that grows with the texts. Two sets that are
 similar enough share at least ``k`` n-grams among the first ``n - overlap + k`` of each. A longer prefix
 costs more index entries but demands more matches, so each text takes the ``k`` with the least expected
 cost. Texts that meet in enough prefix entries fall into one cluster, and only clusters are verified, with
@@ -12,6 +12,7 @@ returns a spanning forest of its links.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,9 +28,11 @@ from exposurekit.operators.graph import connected_components
 
 #: Words are runs of anything but ASCII white space; A-Z count as a-z.
 FOLDED = WordRule.of(b" \t\n\x0b\x0c\r", fold_case=True)
-#: Slots of the table that orders n-grams by how often they occur.
-SLOTS = 1 << 18
-_PARTS = 16
+#: Slots of the table that orders n-grams by how often they occur: at least, at most, and bytes of text for each.
+#: Rare n-grams stand out only in slots that hold few others; without them, unlike texts share their prefixes.
+SLOTS, MAX_SLOTS, SLOT_BYTES = 1 << 18, 1 << 24, 2048
+#: Slots that are summed and sent as one row.
+_PART = 1 << 14
 #: Most n-grams that two prefixes may have to share.
 MAX_MATCHES = 8
 #: Cost of verifying a text, in index entries.
@@ -80,22 +83,27 @@ def _digests(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return out[0], out[1]
 
 
-def _count_slots(length: int):
+def slot_number(total_bytes: int) -> int:
+    """Slots for texts of so many bytes, a power of two."""
+    return min(max(SLOTS, 1 << (total_bytes // SLOT_BYTES).bit_length()), MAX_SLOTS)
+
+
+def _count_slots(length: int, slots: int):
     """Occurrences of n-grams by slot; copies within a piece count once."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(slots, np.int32)
         for piece in slices(batches, "text", 4 << 20):
             hashes, bounds = ngram_sets(text_bytes(piece), length)
             _, first = np.unique(_digests(hashes, bounds)[0], return_index=True)
             once = np.zeros(piece.num_rows, bool)
             once[first] = True
             kept = hashes[np.repeat(once, np.diff(bounds))]
-            total += np.bincount((kept % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        if total.any():
-            yield record_batch(
-                part=np.arange(_PARTS), counts=pa.array([p.tobytes() for p in np.split(total, _PARTS)], pa.binary())
-            )
+            np.add.at(total, (kept % np.uint64(slots)).astype(np.int64), 1)
+        parts = total.reshape(-1, min(_PART, slots))
+        for at in range(0, len(parts), 64) if total.any() else ():
+            packed = [zlib.compress(p.tobytes(), 1) for p in parts[at : at + 64]]
+            yield record_batch(part=np.arange(at, at + len(packed)), counts=pa.array(packed, pa.binary()))
 
     return counted
 
@@ -103,20 +111,24 @@ def _count_slots(length: int):
 def _sum_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+            found = np.frombuffer(zlib.decompress(counts.as_buffer()), np.int32)
+            total[part] = total.get(part, 0) + found.astype(np.int64)
     if total:
-        yield record_batch(part=list(total), counts=pa.array([c.tobytes() for c in total.values()], pa.binary()))
+        sums = pa.array([c.astype(np.float32).tobytes() for c in total.values()], pa.binary())
+        yield record_batch(part=list(total), counts=sums)
 
 
 def slot_counts(rows: DataFrame, length: int) -> np.ndarray:
-    """How many n-grams of all texts fall in each slot: a table of fixed size, whatever the number of texts."""
+    """How many n-grams of all texts fall in each slot: at most ``MAX_SLOTS`` numbers, whatever the number of texts."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    slots = slot_number(size or 0)
     kind = "part bigint, counts binary"
-    parts = rows.mapInArrow(_count_slots(length), kind).repartition("part").mapInArrow(_sum_slots, kind).collect()
-    out = np.zeros((_PARTS, SLOTS // _PARTS), np.int64)
+    parts = rows.mapInArrow(_count_slots(length, slots), kind).repartition("part").mapInArrow(_sum_slots, kind).collect()
+    out = np.zeros(slots, np.float32).reshape(-1, min(_PART, slots))
     for part in parts:
-        out[part["part"]] = np.frombuffer(part["counts"], np.int64)
-    return out.ravel().astype(np.float32)
+        out[part["part"]] = np.frombuffer(part["counts"], np.float32)
+    return out.ravel()
 
 
 def choose_prefixes(

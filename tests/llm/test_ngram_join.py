@@ -118,3 +118,10 @@ def test_query_on_sample_tables(spark, data_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     found = similar_documents(spark, folder).select("doc_id", "n_shingles", "n_links", "component_id")
     assert sorted(map(tuple, found.collect())) == expected(rows)
+
+
+def test_slots_grow_with_the_texts():
+    """Crowded slots would hide which n-grams are rare, and unlike texts would fall into one cluster."""
+    assert ngram_join.slot_number(0) == ngram_join.SLOTS
+    for size in (1 << 30, 8 << 30, 30 << 30):
+        assert size / ngram_join.slot_number(size) <= ngram_join.SLOT_BYTES
