@@ -13,3 +13,10 @@ def test_linear_exposures_are_dealt_out_by_keys_only(spark, data_root):
     dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert any("ad_evnt_key" in keys for keys in dealt)
     assert not any("spot_name" in keys or "impression_contribution" in keys for keys in dealt)
+
+
+def test_reach_sketches_can_spill(spark, data_root):
+    """Sketches of fixed size for every campaign would have to fit in a task's memory together."""
+    rows = reports.approx_campaign_reach(spark, str(data_root / "sf0.001"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ObjectHashAggregate\(keys=\[client_id", plan)
