@@ -79,3 +79,11 @@ def test_completion_forecast_holds_out_a_stable_share(spark, data_root):
     assert math.isfinite(stats.mse) and stats.mse <= 2 * stats.var
     again = models.completion_forecast(t.tuning_event, t.ad_airing, t.ad_zone)
     assert again.where("split = 'test'").count() == test.count()
+
+
+def test_training_partitions_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS", 100)
+    rows = models.training_partitions(spark.range(0, 1000, 1, 2))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) <= 110
