@@ -11,6 +11,7 @@ import pytest
 
 from exposurekit.operators import clients, extract
 from exposurekit.operators.extract import EXTRACT_SCHEMA, LoadWindow
+from exposurekit.plans import exposure_history
 from exposurekit.plans.batch import build_exposure_batch, build_exposure_batches
 from exposurekit.sources import Tables
 
@@ -51,3 +52,13 @@ def test_loads_are_compared_without_shuffling_their_texts(stored):
     found = extract.load_differences(stored, stored.where("campaign IS NOT NULL"))
     assert "campaign" not in _shuffled_by(found)
     assert {tuple(r) for r in found.collect()} == {(1, "LINEAR", 5, 4, 0, 1), (2, "LINEAR", 4, 4, 0, 0)}
+
+
+def test_merging_keeps_what_only_an_older_load_holds(stored):
+    merged = exposure_history.newest_rows(exposure_history._dated(stored))
+    assert "campaign" not in _shuffled_by(merged)
+    found = collections.Counter((r.ld_seq_nbr, r.viewership_start_ts_utc.day, r.campaign, r.station) for r in merged.collect())
+    assert found == {
+        (1, 2, "a", None): 1, (1, 2, None, "a"): 1, (1, 3, "old", "x"): 1,
+        (2, 3, "a", "x"): 1, (2, 3, "new", None): 1, (2, 4, "a", "x"): 2,
+    }
