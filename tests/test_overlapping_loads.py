@@ -62,3 +62,9 @@ def test_merging_keeps_what_only_an_older_load_holds(stored):
         (1, 2, "a", None): 1, (1, 2, None, "a"): 1, (1, 3, "old", "x"): 1,
         (2, 3, "a", "x"): 1, (2, 3, "new", None): 1, (2, 4, "a", "x"): 2,
     }
+
+
+def test_undelivered_rows_are_found_without_shuffling_texts(stored):
+    rows = extract.undelivered_rows(stored.where("ld_seq_nbr = 1"), stored.where("ld_seq_nbr = 2"))
+    assert "campaign" not in _shuffled_by(rows)
+    assert sorted((r.campaign or "", r.station or "") for r in rows.collect()) == [("", "a"), ("a", ""), ("old", "x")]
