@@ -20,3 +20,18 @@ def test_reach_sketches_can_spill(spark, data_root):
     rows = reports.approx_campaign_reach(spark, str(data_root / "sf0.001"))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ObjectHashAggregate\(keys=\[client_id", plan)
+
+
+def test_tuning_events_travel_without_what_their_airing_shares(spark, data_root):
+    """Orders and spots are looked up once per ad, so no lookup that outgrows a broadcast shuffles the events."""
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = reports.period_linear_exposures(spark, str(data_root / "sf0.001"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    dealt = re.findall(r"Exchange hashpartitioning\(sbsc_guid_key[^\n]*\n[^\n]*Project \[([^\n]*)\]", plan)
+    events = [re.sub(r"xxhash64\(.*\) AS ad_hash", "ad_hash", columns) for columns in dealt if "ad_evnt_key" in columns]
+    assert events
+    assert not any(name in columns for columns in events for name in ("ord_nbr", "spot_key", "ad_evnt_start_ts"))

@@ -12,8 +12,10 @@ from exposurekit.functions import (
     contains_like,
     customer_number_candidate,
     local_time,
+    packed_id,
     region_alias,
     trim_spaces,
+    unpacked_id,
     watched_fraction,
     week_start,
     whole_seconds_between,
@@ -113,3 +115,11 @@ def test_trim_region_week_and_local_time(spark):
     assert tuple(row) == ("12", "SAINTLOUIS", "stlouis", dt.date(2026, 11, 2), dt.date(2026, 11, 2), dt.datetime(2026, 11, 1, 22, 0))
     tab = spark.createDataFrame([("\t12\t",)], "n string").select(trim_spaces("n")).first()[0]
     assert tab == "\t12\t"
+
+
+def test_packed_ids_come_back_unchanged_and_hexadecimal_ones_are_short(spark):
+    ids = ["0123456789abcdef0123456789abcdef", "0123456789ABCDEF", "abc", "", "-1", "caf\u00e9", "\x00ab", "00", None]
+    rows = [(i,) for i in ids]
+    assert _one(spark, rows, "id string", unpacked_id(packed_id("id"))) == ids
+    assert _one(spark, rows[:1], "id string", F.octet_length(packed_id("id"))) == [17]
+    assert len(set(_one(spark, rows, "id string", F.hex(packed_id("id"))))) == len(ids)
