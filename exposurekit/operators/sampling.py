@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposurekit.functions import packed_id, unpacked_id
 from exposurekit.operators.extract import EXTRACT_COLUMNS
 
 _TWO_53 = float(2**53)
@@ -15,7 +16,7 @@ def _uniform(h: F.Column, k: F.Column) -> F.Column:
     return (F.shiftrightunsigned(F.xxhash64(h, k), 11).cast("double") + 0.5) / _TWO_53
 
 
-def exposure_sample(e: DataFrame, n: int = 100, seed: int = 7, salt_buckets: int = 64) -> DataFrame:
+def exposure_sample(e: DataFrame, n: int = 100, seed: int = 7) -> DataFrame:
     """Up to ``n`` rows per client, drawn uniformly without replacement; same seed, same sample.
 
     Each occurrence of a row is one item with a uniform random key; the
@@ -24,15 +25,17 @@ def exposure_sample(e: DataFrame, n: int = 100, seed: int = 7, salt_buckets: int
     then a row with ``c`` copies gets the ``min(c, n)`` smallest of ``c``
     uniform keys directly, as exact order statistics.  Keys are hashed from
     the seed and the row's values, so the draw does not depend on
-    partitioning and survives task retries.  The ``n`` smallest per client are
-    found per (client, salt bucket) first, so a hot client is split over
-    ``salt_buckets`` tasks.
+    partitioning and survives task retries.  Each client's largest key in the
+    sample is found from the keys alone, of which a task passes on ``n`` per
+    client, so a hot client is split over tasks.  Only rows up to that key
+    are then ranked.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
     if n == 0:
         return e.select(*EXTRACT_COLUMNS).where(F.lit(False))
-    copies = e.select(*EXTRACT_COLUMNS).groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    rows = e.select(*EXTRACT_COLUMNS).withColumn("bgid", packed_id("bgid"))
+    copies = rows.groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_c")).withColumn("bgid", unpacked_id("bgid"))
     copies = copies.withColumn("_h", F.xxhash64(F.lit(seed), *EXTRACT_COLUMNS))
     start = F.struct(F.lit(0.0).alias("prev"), F.array().cast("array<double>").alias("keys"))
 
@@ -43,8 +46,15 @@ def exposure_sample(e: DataFrame, n: int = 100, seed: int = 7, salt_buckets: int
 
     keys = F.aggregate(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("_c"), F.lit(n))), start, step)
     items = copies.select(*EXTRACT_COLUMNS, "_h", F.posexplode(keys["keys"]).alias("_i", "_u"))
-    items = items.withColumn("_salt", F.pmod(F.xxhash64("_h", "_i"), F.lit(salt_buckets)))
-    first = Window.partitionBy("client_id", "_salt").orderBy("_u", "_h", "_i")
-    candidates = items.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n)
+    smallest = items.select("client_id", "_u").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("client_id").orderBy("_u"))
+    )
+    last = smallest.where(F.col("_r") <= n).groupBy(F.col("client_id").alias("_client")).agg(F.max("_u").alias("_last"))
+    in_reach = F.col("client_id").eqNullSafe(F.col("_client")) & (F.col("_u") <= F.col("_last"))
     final = Window.partitionBy("client_id").orderBy("_u", "_h", "_i")
-    return candidates.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= n).select(*EXTRACT_COLUMNS)
+    return (
+        items.join(F.broadcast(last), in_reach)
+        .withColumn("_r", F.row_number().over(final))
+        .where(F.col("_r") <= n)
+        .select(*EXTRACT_COLUMNS)
+    )

@@ -35,3 +35,11 @@ def test_tuning_events_travel_without_what_their_airing_shares(spark, data_root)
     events = [re.sub(r"xxhash64\(.*\) AS ad_hash", "ad_hash", columns) for columns in dealt if "ad_evnt_key" in columns]
     assert events
     assert not any(name in columns for columns in events for name in ("ord_nbr", "spot_key", "ad_evnt_start_ts"))
+
+
+def test_a_sample_ranks_whole_rows_once(spark, data_root):
+    rows = reports.exposure_sample(spark, str(data_root / "sf0.001"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    windows = re.findall(r"Window \[row_number\(\)[^\n]*", plan)
+    assert len(windows) == 2
+    assert "BroadcastHashJoin [coalesce(client_id" in plan
