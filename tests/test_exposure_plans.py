@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from exposurekit.operators import reports as delivery
+from exposurekit.operators.extract import EXTRACT_SCHEMA
 from exposurekit.plans import reports
 
 
+@pytest.fixture
+def no_exposures(spark):
+    """None, which a plan does not know."""
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), EXTRACT_SCHEMA)
+
+
 def test_linear_exposures_are_dealt_out_by_keys_only(spark, data_root):
     rows = reports.period_linear_exposures(spark, str(data_root / "sf0.001"))
     plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -43,3 +53,20 @@ def test_a_sample_ranks_whole_rows_once(spark, data_root):
     windows = re.findall(r"Window \[row_number\(\)[^\n]*", plan)
     assert len(windows) == 2
     assert "BroadcastHashJoin [coalesce(client_id" in plan
+
+
+def _dealt_by(rows):
+    """The keys of every shuffle, with all joins planned as for large tables."""
+    spark = rows.sparkSession
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+
+
+def test_reach_curve_deals_households_out_once(no_exposures):
+    """Then only counts, by day and by campaign."""
+    assert len(_dealt_by(delivery.campaign_reach_curve(no_exposures))) == 3
