@@ -70,3 +70,9 @@ def _dealt_by(rows):
 def test_reach_curve_deals_households_out_once(no_exposures):
     """Then only counts, by day and by campaign."""
     assert len(_dealt_by(delivery.campaign_reach_curve(no_exposures))) == 3
+
+
+def test_penetration_deals_exposures_out_once(spark, no_exposures):
+    """By market and household, as the join with the market's households needs them."""
+    universe = spark.createDataFrame(spark.sparkContext.emptyRDD(), "geography string, bgid string")
+    assert len(_dealt_by(delivery.market_household_penetration(no_exposures, universe))) == 5
