@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exposurekit.functions import UNKNOWN
+from exposurekit.functions import UNKNOWN, packed_id
 from exposurekit.operators.planning import lift_control_groups
 
 
@@ -28,8 +28,9 @@ def attribute_visits(visits: DataFrame, exposures: DataFrame, days: int = 30) ->
     """
     home = ["client_id", "bgid"]
     seen = F.col("viewership_start_ts_utc")
-    touches = _known(exposures).select(*home, "product", "campaign", seen).distinct()
-    visits = _known(visits).select(*home, "visit_key", "visit_ts").distinct()
+    by_home = ["client_id", packed_id("bgid").alias("bgid")]
+    touches = _known(exposures).select(*by_home, "product", "campaign", seen).repartition(*home).distinct()
+    visits = _known(visits).select(*by_home, "visit_key", "visit_ts").repartition(*home).distinct()
     in_time = seen.between(F.col("visit_ts") - F.make_dt_interval(F.lit(days)), F.col("visit_ts"))
     v, t = visits.alias("v"), touches.alias("t")
     same_home = (F.col("v.client_id") == F.col("t.client_id")) & (F.col("v.bgid") == F.col("t.bgid"))

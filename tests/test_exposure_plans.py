@@ -7,6 +7,7 @@ import re
 import pytest
 
 from exposurekit.operators import reports as delivery
+from exposurekit.operators import visits
 from exposurekit.operators.extract import EXTRACT_SCHEMA
 from exposurekit.plans import reports
 
@@ -76,3 +77,9 @@ def test_penetration_deals_exposures_out_once(spark, no_exposures):
     """By market and household, as the join with the market's households needs them."""
     universe = spark.createDataFrame(spark.sparkContext.emptyRDD(), "geography string, bgid string")
     assert len(_dealt_by(delivery.market_household_penetration(no_exposures, universe))) == 5
+
+
+def test_attribution_deals_visits_and_exposures_out_once(spark, no_exposures):
+    columns = "visit_key bigint, visit_ts timestamp_ntz, client_id string, bgid string"
+    site = spark.createDataFrame(spark.sparkContext.emptyRDD(), columns)
+    assert len(_dealt_by(visits.attribute_visits(site, no_exposures))) == 3
