@@ -80,8 +80,8 @@ def write_token_files(
 
         for piece in slices(batches, "text", 2 << 20):
             docs.append(piece.column("doc_id"))
-            for text in piece.column("text").to_pylist():
-                tokens.append(np.append(tokenizer.encode(text), np.uint32(end_id)))
+            for ids in tokenizer.encode_all(piece.column("text")):
+                tokens.append(np.append(ids, np.uint32(end_id)))
                 held += len(tokens[-1])
             if held >= CHUNK_IDS:
                 yield close()

@@ -17,6 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from exposurekit.llm import tokenizing
 from exposurekit.llm.batches import whole_groups
 from exposurekit.llm.byte_dedup import RunLengthIndex, remove_repeated_bytes
 from exposurekit.llm.decontamination import benchmark_hits
@@ -256,6 +257,21 @@ def test_packed_pieces_hold_the_tokenizers_ids(corpus, documents, nothing):
     assert pack_documents(nothing, path).count() == 0
 
 
+def test_many_texts_get_the_tokenizers_ids_and_few_words_are_kept(monkeypatch):
+    """Texts of letters, accents, signs and white space in any order, made up for the test."""
+    monkeypatch.setattr(tokenizing, "MAX_SHARED_WORDS", 100)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizing.WordTokenizer(tokenizing.read_definition(path))
+    parts = ["a", "Ze", "é", "×", "ÿ", "œ", "Ж", "中", " ", "  ", "\n", " \n", "\n\n", ".", "'s", "12", "”", "\t", "\x00", "{"]
+    draw = random.Random(5)
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)), "<|endoftext|> a"]
+    for at in range(0, len(texts), 50):
+        some = texts[at : at + 50]
+        found = [ids.tolist() for ids in tokenizer.encode_all(pa.array(some, pa.string()))]
+        assert found == [tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert len(tokenizer.shared) < 600 and len(tokenizer.others) < 600
+
+
 def test_token_files_return_what_was_written(spark, scratch_dir, corpus, documents):
     odd = [" lead", "a\n\n\nb", "it's  l'été ", "<|endoftext|> x", "a\x1cb", "a b", "\t\tq\r\n z", "1a2 É!"]
     extra = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id bigint, text string")
